@@ -4,8 +4,13 @@ For position h = (n - 1)·q the result is x[floor(h)] + (h - floor(h))·(x[floor
 computed in decimal arithmetic, so a median halfway between 12.34 and 12.37
 is exactly 12.355.
 
-Two strategies:
+Three strategies:
 
+* ``exact_median`` uses Spark's ``percentile`` aggregate on the value scaled
+  to an integer (cents for money). That aggregate keeps one count per
+  distinct value with map-side partial aggregation, so it suits bounded
+  value domains, and the interpolated middle of two integers is exact in
+  floating point; the result is scaled back as a decimal.
 * ``bounded_quantiles`` counts rows per (group, value) first. Partial
   aggregation collapses hot groups before the shuffle and the window then
   runs over distinct values only; use it when the value domain is bounded
@@ -33,6 +38,20 @@ def _interpolate(lo, hi, frac):
     return lo + (hi - lo) * frac
 
 
+def exact_median(df: DataFrame, value: str, group_by: Sequence[str] = (), digits: int = 2,
+                 name: str = "_median") -> DataFrame:
+    """Median (halfway between the two middle values) per group, as DECIMAL(28,8).
+
+    ``digits`` is the number of decimal places the values carry.
+    """
+    factor = 10 ** digits
+    scaled = F.round(F.col(value).cast(_EXACT) * factor, 0).cast("bigint")
+    med = F.percentile(scaled, F.lit(0.5))
+    agg = df.groupBy(*group_by).agg(med.alias("_scaled")) if group_by else df.agg(med.alias("_scaled"))
+    back = (F.col("_scaled").cast(_EXACT) / F.lit(factor)).cast(_EXACT)
+    return agg.select(*group_by, back.alias(name))
+
+
 def bounded_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float | Decimal],
                       group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group (or one row) with a column per named quantile, as DECIMAL(28,8)."""

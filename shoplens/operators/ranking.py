@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import scratch_path, shuffle_partitions
@@ -112,3 +112,34 @@ def ntile_from_rank(rank: str | Column, n: int, tiles: int) -> Column:
         return r.cast("int")
     return F.when(r <= big, _idiv(r - 1, q + 1) + 1) \
             .otherwise(_idiv(r - big - 1, q) + rem + 1).cast("int")
+
+
+def rank_by_value_buckets(df: DataFrame, value: str, key: str, name: str = "rank",
+                          buckets: int = 1024) -> DataFrame:
+    """Exact 1-based rank by (``value``, ``key``) for a value with few distinct levels.
+
+    Rows are grouped by (value, key range), where key ranges split the key
+    span into ``buckets`` equal intervals, so a value shared by a third of
+    all rows is still spread over many groups. A count table over the groups
+    (at most distinct values x ``buckets`` rows) gives each group's offset,
+    and rows are numbered inside their group. Nothing is sampled or
+    materialised, so the numbering is the same on every evaluation. ``key``
+    must be unique and non-null.
+    """
+    span = df.agg(F.min(key).alias("_kmin"), F.max(key).alias("_kmax"))
+    packed = span.select(F.struct("_kmin", "_kmax").alias("_s")).scalar()
+    width = (packed["_kmax"] - packed["_kmin"] + 1).cast("decimal(38,0)")
+    bucket = F.floor((F.col(key) - packed["_kmin"]).cast("decimal(38,0)") * buckets / width).cast("int")
+    tagged = df.withColumn("_vb", bucket)
+    counts = tagged.groupBy(value, "_vb").agg(F.count("*").alias("_n"))
+    ordered = Window.orderBy(F.col(value).asc_nulls_first(), "_vb")
+    offsets = counts.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_n")
+    inside = Window.partitionBy(value, "_vb").orderBy(key)
+    numbered = tagged.withColumn("_in", F.row_number().over(inside))
+    cond = [numbered[value].eqNullSafe(offsets[value]), numbered["_vb"] == offsets["_vb"]]
+    return (numbered.join(offsets, cond, "inner")
+            .select(numbered["*"], offsets["_before"])
+            .withColumn(name, (F.col("_before") + F.col("_in")).cast("bigint"))
+            .drop("_vb", "_in", "_before"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import DISCOUNT, MONEY, money, parse_date, strip_text, title_case
-from shoplens.operators import bounded_quantiles, first_per_key, with_scalars
+from shoplens.operators import exact_median, first_per_key, with_scalars
 
 UNKNOWN_EMAIL = "unknown@unknown.com"
 UNKNOWN_STATUS = "Unknown"
@@ -47,7 +47,7 @@ def _median_fill(df: DataFrame, value: str, group_by: list[str], source: DataFra
     is never shuffled for the fill.
     """
     source = df if source is None else source
-    medians = bounded_quantiles(source, value, {"_median": 0.5}, group_by)
+    medians = exact_median(source, value, group_by)
     present = df.where(F.col(value).isNotNull())
     missing = df.where(F.col(value).isNull())
     if group_by:
@@ -74,7 +74,7 @@ def clean_customers(raw: DataFrame) -> Cleaned:
         title_case("state").alias("state"),
         parse_date("signup_date").alias("signup_date"),
     )
-    median_age = bounded_quantiles(normalised, "age", {"_median": 0.5})
+    median_age = exact_median(normalised, "age")
     table = (with_scalars(normalised, median_age)
              .withColumn("age", F.coalesce(F.col("age"), F.floor("_median")).cast("int"))
              .drop("_median"))
@@ -281,7 +281,7 @@ def cleaning_audit(raw: dict[str, DataFrame], clean: CleanTables) -> DataFrame:
          missing_amount=_count_if(F.col("payment_amount").isNull() | (F.col("payment_amount") < 0)))
     diff("payments", "orphan_order", pay.steps["normalised"], pay.table)
 
-    medians = bounded_quantiles(s.steps["normalised"], "shipping_cost", {"_m": 0.5}, ["shipping_method"])
+    medians = exact_median(s.steps["normalised"], "shipping_cost", ["shipping_method"], name="_m")
     emit("shipping", s.steps["normalised"].join(medians, "shipping_method", "left"),
          missing_cost=_count_if(F.col("shipping_cost").isNull() & F.col("_m").isNotNull()))
     diff("shipping", "orphan_order", s.steps["normalised"], s.table)

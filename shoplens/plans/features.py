@@ -7,11 +7,11 @@ keeps one partitioning for them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, days_between, money, pct
-from shoplens.operators import first_per_key, sequence_numbers, with_scalars
+from shoplens.operators import first_per_key, with_scalars
 
 CANCELLED = "Cancelled"
 
@@ -91,16 +91,31 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
 def order_sequence(orders: DataFrame) -> DataFrame:
     """Per-customer order count and sequence (cancelled orders included).
 
-    The sequence is an exact distributed row number, so a reseller account
-    with a large share of all orders does not land in a single task.
+    Orders are numbered inside (customer, order day) groups and offset by the
+    customer's orders on earlier days. The offsets come from a per-day count
+    table whose size per customer is bounded by the calendar, so a reseller
+    account with a large share of all orders is split across many day groups
+    instead of landing in one task, and the numbering needs no sampled range
+    boundaries or materialisation. Undated orders sort after dated ones.
     """
-    seq = sequence_numbers(orders, [F.col("order_date").asc_nulls_last(), F.col("order_id")],
-                           name="customer_order_seq", group_by=["customer_id"],
-                           group_size="customer_order_count")
-    return (seq.df
-            .withColumn("customer_order_seq", F.col("customer_order_seq").cast("int"))
+    day = F.col("order_date")
+    daily = orders.groupBy("customer_id", "order_date").agg(F.count("*").alias("_day_n"))
+    by_day = Window.partitionBy("customer_id").orderBy(day.asc_nulls_last())
+    daily = (daily
+             .withColumn("_before", F.coalesce(
+                 F.sum("_day_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("customer_order_count", F.sum("_day_n").over(Window.partitionBy("customer_id")))
+             .drop("_day_n"))
+    within_day = Window.partitionBy("customer_id", "order_date").orderBy("order_id")
+    numbered = orders.withColumn("_in_day", F.row_number().over(within_day))
+    cond = [numbered["customer_id"] == daily["customer_id"], numbered["order_date"].eqNullSafe(daily["order_date"])]
+    return (numbered.join(daily, cond, "inner")
+            .select(numbered["*"], daily["_before"], daily["customer_order_count"])
+            .withColumn("customer_order_seq", (F.col("_before") + F.col("_in_day")).cast("int"))
+            .withColumn("customer_order_count", F.col("customer_order_count").cast("bigint"))
             .withColumn("is_repeat_customer", F.col("customer_order_count") > 1)
-            .withColumn("is_first_order", F.col("customer_order_seq") == 1))
+            .withColumn("is_first_order", F.col("customer_order_seq") == 1)
+            .drop("_before", "_in_day"))
 
 
 def orders_enriched(orders: DataFrame, lines: DataFrame, customers: DataFrame,

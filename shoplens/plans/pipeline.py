@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -25,6 +26,8 @@ from shoplens.plans.rfm import rfm_segment_summary, rfm_segments
 from shoplens.plans.tables import ShopTables
 from shoplens.sources import export_csv, load_raw, read_layer, register_catalog, write_layer
 
+# Independent writes run as concurrent jobs; small stages then overlap.
+WRITE_CONCURRENCY = 4
 STAGES = ("clean", "features", "segments", "lifetime_value", "publish")
 CLEAN_LAYERS = {name: f"{name}_clean" for name in cleaning.CLEAN_ORDER}
 FEATURE_LAYERS = ("order_items_enriched", "orders_enriched", "customer_features")
@@ -78,6 +81,12 @@ class Pipeline:
         write_layer(df, self.paths.layer(name), partition_by)
         return read_layer(self.spark, self.paths.layer(name))
 
+    def _write_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent layers as concurrent Spark jobs, so small stages overlap."""
+        with ThreadPoolExecutor(max_workers=min(len(frames), WRITE_CONCURRENCY)) as pool:
+            done = {name: pool.submit(self._write, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in done.items()}
+
     def _read(self, name: str) -> DataFrame:
         return read_layer(self.spark, self.paths.layer(name))
 
@@ -89,17 +98,22 @@ class Pipeline:
 
     # -- stages --------------------------------------------------------------------------
     def clean(self) -> None:
-        """Clean the seven tables, parents first, and write the audit."""
-        stored: dict[str, DataFrame] = {}
-        first = cleaning.clean_all(self.raw)
-        stored["customers"] = self._write("customers_clean", first.customers.table)
-        stored["products"] = self._write("products_clean", first.products.table)
-        with_parents = cleaning.clean_all(self.raw, stored)
-        stored["orders"] = self._write("orders_clean", with_parents.orders.table)
-        children = cleaning.clean_all(self.raw, stored)
-        for name in ("order_items", "payments", "shipping", "reviews"):
-            self._write(CLEAN_LAYERS[name], getattr(children, name).table)
-        self._write("cleaning_audit", cleaning.cleaning_audit(self.raw, children))
+        """Clean the seven tables, parents first, and write the audit.
+
+        Each parent is written before its children are planned, so children
+        test keys against stored tables rather than recomputing the parents.
+        """
+        raw = self.raw
+        parents = self._write_many({"customers_clean": cleaning.clean_customers(raw["customers"]).table,
+                                    "products_clean": cleaning.clean_products(raw["products"]).table})
+        customers, products = parents["customers_clean"], parents["products_clean"]
+        orders = self._write("orders_clean", cleaning.clean_orders(raw["shop_orders"], customers).table)
+        stored = {"customers": customers, "products": products, "orders": orders}
+        children = cleaning.clean_all(raw, stored)
+        self._write_many({
+            **{CLEAN_LAYERS[n]: getattr(children, n).table for n in ("order_items", "payments", "shipping", "reviews")},
+            "cleaning_audit": cleaning.cleaning_audit(raw, children),
+        })
 
     def features(self) -> None:
         t = self.tables(CLEAN_LAYERS.values())
@@ -119,8 +133,11 @@ class Pipeline:
 
     def publish(self) -> None:
         t = self.tables([*CLEAN_LAYERS.values(), *FEATURE_LAYERS, "rfm_segments", "customer_ltv"])
-        for name, (build, single_file) in EXTRACTS.items():
-            export_csv(build(t), self.paths.extract(name), single_file=single_file)
+        with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+            jobs = [pool.submit(export_csv, build(t), self.paths.extract(name), single_file)
+                    for name, (build, single_file) in EXTRACTS.items()]
+            for job in jobs:
+                job.result()
         self.register()
 
     def register(self) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import days_between, money_out, pct, round_out, safe_ratio
-from shoplens.operators import bounded_quantiles, with_scalars
+from shoplens.operators import with_scalars
 
 LATE_AFTER_DAYS = 7
 DELIVERY_BUCKETS = (
@@ -72,7 +72,11 @@ def _shipments_with_days(shipping: DataFrame, orders: DataFrame) -> DataFrame:
 def delivery_days_spread(shipping: DataFrame, orders: DataFrame) -> DataFrame:
     """Box-plot statistics of order-to-delivery days per method (whiskers at 1.5 IQR)."""
     x = _shipments_with_days(shipping, orders).where(F.col("delivery_days").isNotNull())
-    q = bounded_quantiles(x, "delivery_days", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["shipping_method"])
+    # percentile keeps one count per distinct day count (a bounded domain); quartile
+    # positions of integers interpolate exactly in floating point.
+    q = (x.groupBy("shipping_method")
+         .agg(F.percentile(F.col("delivery_days"), F.array(*[F.lit(v) for v in (0.25, 0.5, 0.75)])).alias("_q"))
+         .select("shipping_method", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))]))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("shipping_method", "q1", "median", "q3",
                       (F.col("q1") - iqr * 1.5).alias("_lo_fence"), (F.col("q3") + iqr * 1.5).alias("_hi_fence"))

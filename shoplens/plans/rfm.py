@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, money_out, pct, round_out, safe_ratio
-from shoplens.operators import bounded_quantiles, ntile_from_rank, rank_bin, sequence_numbers, with_scalars
+from shoplens.operators import (
+    bounded_quantiles,
+    ntile_from_rank,
+    rank_bin,
+    rank_by_value_buckets,
+    sequence_numbers,
+    with_scalars,
+)
 from shoplens.plans.features import customer_dimension, valid_orders
 
 SCORE_BINS = 5
@@ -83,8 +90,10 @@ def rfm_scores(base: DataFrame) -> DataFrame:
     below = sum(F.when(F.col(e) < F.col("recency"), 1).otherwise(0) for e in RECENCY_EDGES)
     scored = with_scalars(base, edges).withColumn("R_score", (F.lit(5) - below).cast("int")) \
                  .drop(*RECENCY_EDGES)
-    by_f = sequence_numbers(scored, ["frequency", "customer_id"], name="_f_rank")
-    by_m = sequence_numbers(by_f.df, ["monetary", "customer_id"], name="_m_rank")
+    # Order counts have few distinct values: rank them by value buckets. Revenue is
+    # nearly unique per customer: rank it with the range-partitioned row number.
+    by_f = rank_by_value_buckets(scored, "frequency", "customer_id", name="_f_rank")
+    by_m = sequence_numbers(by_f, ["monetary", "customer_id"], name="_m_rank")
     n = by_m.count
     r, f, m = F.col("R_score"), F.col("F_score"), F.col("M_score")
     return (by_m.df
@@ -127,9 +136,9 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
 def rfm_ntile(orders_enriched_df: DataFrame, top: int = 20) -> DataFrame:
     """Equal-count tile scoring (SQL NTILE semantics); the ``top`` customers by score sum."""
     base = rfm_base(orders_enriched_df, extra_day=False)
-    by_r = sequence_numbers(base, ["recency", "customer_id"], name="_r_rank")
-    by_f = sequence_numbers(by_r.df, ["frequency", "customer_id"], name="_f_rank")
-    by_m = sequence_numbers(by_f.df, ["monetary", "customer_id"], name="_m_rank")
+    by_r = rank_by_value_buckets(base, "recency", "customer_id", name="_r_rank")
+    by_f = rank_by_value_buckets(by_r, "frequency", "customer_id", name="_f_rank")
+    by_m = sequence_numbers(by_f, ["monetary", "customer_id"], name="_m_rank")
     n = by_m.count
     scored = (by_m.df
               .withColumn("r_score", (F.lit(6) - ntile_from_rank("_r_rank", n, SCORE_BINS)).cast("int"))
