@@ -36,7 +36,7 @@ class Cleaned:
 
 def _semi(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
-    return df.join(keys, key, "left_semi")
+    return df.join(keys, key, "left_semi").select(*df.columns)
 
 
 def _median_fill(df: DataFrame, value: str, group_by: list[str], source: DataFrame | None = None,
