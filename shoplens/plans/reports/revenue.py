@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from shoplens.functions import money_out, pct, round_out, safe_ratio
 from shoplens.operators import with_scalars
 
-MONTH = Window.orderBy("year_month")
+
+def _month() -> Window:
+    """Months in calendar order (one row per month)."""
+    return Window.orderBy("year_month")
 
 
 def _growth_pct(current: Column, prior: Column) -> Column:
@@ -49,7 +52,7 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
 
 
 def revenue_mom(valid: DataFrame) -> DataFrame:
-    m = monthly_totals(valid).withColumn("_prior", F.lag("_rev").over(MONTH))
+    m = monthly_totals(valid).withColumn("_prior", F.lag("_rev").over(_month()))
     return m.select("year_month", money_out("_rev").alias("monthly_revenue"),
                     money_out("_prior").alias("prior_month_revenue"),
                     _growth_pct(F.col("_rev"), F.col("_prior")).alias("mom_growth_pct")) \
@@ -67,8 +70,8 @@ def best_months(valid: DataFrame) -> DataFrame:
 
 def running_revenue(valid: DataFrame) -> DataFrame:
     m = monthly_totals(valid)
-    running = F.sum("_rev").over(MONTH.rowsBetween(Window.unboundedPreceding, 0))
-    trailing = MONTH.rowsBetween(-2, 0)
+    running = F.sum("_rev").over(_month().rowsBetween(Window.unboundedPreceding, 0))
+    trailing = _month().rowsBetween(-2, 0)
     rolling = safe_ratio(F.sum("_rev").over(trailing), F.count("_rev").over(trailing))
     return m.select("year_month", money_out("_rev").alias("monthly_revenue"),
                     money_out(running).alias("running_revenue"),
@@ -76,7 +79,7 @@ def running_revenue(valid: DataFrame) -> DataFrame:
 
 
 def order_growth_mom(valid: DataFrame) -> DataFrame:
-    m = monthly_totals(valid).withColumn("_prior", F.lag("orders").over(MONTH))
+    m = monthly_totals(valid).withColumn("_prior", F.lag("orders").over(_month()))
     return m.select("year_month", F.col("orders").alias("order_count"),
                     F.col("_prior").alias("prior_month_orders"),
                     _growth_pct(F.col("orders"), F.col("_prior")).alias("order_growth_pct")) \
@@ -102,8 +105,8 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
 
 def monthly_trends(valid: DataFrame) -> DataFrame:
     m = (monthly_totals(valid)
-         .withColumn("_prev_rev", F.lag("_rev").over(MONTH))
-         .withColumn("_prev_profit", F.lag("_profit").over(MONTH)))
+         .withColumn("_prev_rev", F.lag("_rev").over(_month()))
+         .withColumn("_prev_profit", F.lag("_profit").over(_month())))
     return m.select("year_month", money_out("_rev").alias("revenue"),
                     money_out("_profit").alias("profit"), "orders",
                     _growth_pct(F.col("_rev"), F.col("_prev_rev")).alias("revenue_mom_pct"),
