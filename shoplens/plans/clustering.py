@@ -51,13 +51,13 @@ def _centres(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[l
 
 
 def rfm_kmeans(rfm: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-               max_iter: int = 100, refine_passes: int = 20) -> DataFrame:
+               max_iter: int = 40, refine_passes: int = 20) -> DataFrame:
     """customer_id, z-scores and kmeans_cluster (0..k-1, by ascending mean monetary)."""
     points = rfm_standardize(rfm).cache()
-    assembled = VectorAssembler(inputCols=list(Z), outputCol="features").transform(points)
+    assembled = VectorAssembler(inputCols=list(Z), outputCol="features").transform(points).cache()
     best_model, best_cost = None, None
     for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9).fit(assembled)
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6).fit(assembled)
         cost = model.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best_model, best_cost = model, cost

@@ -37,7 +37,9 @@ def _clv_value(aov, orders, tenure):
     short = aov * orders.cast("decimal(20,0)") * F.lit(LIFESPAN_FACTOR).cast("decimal(2,1)")
     scaled = (aov * orders.cast("decimal(20,0)") * F.lit(LIFESPAN_CAP_MONTHS * MONTH_DAYS)).cast(DecimalType(30, 2))
     long_ = scaled / F.greatest(tenure, F.lit(1)).cast("decimal(10,0)")
-    return money(F.when(tenure <= cap_days, short).otherwise(long_))
+    # Round each branch on its own: a common decimal type for both would round the
+    # long-tenure quotient once more before it reaches cents.
+    return F.when(tenure <= cap_days, money(short)).otherwise(money(long_))
 
 
 def customer_ltv(features: DataFrame) -> DataFrame:
