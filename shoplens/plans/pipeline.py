@@ -183,19 +183,26 @@ class Pipeline:
         t = self.tables([*CLEAN_LAYERS.values(), *FEATURE_LAYERS])
         return features.feature_summary(t.orders_enriched, t.customer_features)
 
+    def _counts(self, named_paths: dict[str, tuple[str, str]]) -> dict[str, int]:
+        """Row counts of written tables, counted as concurrent jobs (Parquet counts read only footers)."""
+        def count(fmt_path):
+            fmt, path = fmt_path
+            reader = self.spark.read.option("header", True)
+            return (reader.csv(path) if fmt == "csv" else reader.parquet(path)).count()
+        with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+            futures = {name: pool.submit(count, fp) for name, fp in named_paths.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def extract_counts(self) -> DataFrame:
-        frames = [self.spark.read.option("header", True).csv(self.paths.extract(name))
-                  .agg(F.count("*").alias("rows")).select(F.lit(name).alias("extract_name"), "rows")
-                  for name in EXTRACTS]
-        return _union(frames)
+        counts = self._counts({name: ("csv", self.paths.extract(name)) for name in EXTRACTS})
+        return self.spark.createDataFrame(list(counts.items()), "extract_name string, rows bigint")
 
     def table_counts(self) -> DataFrame:
         layers = [*CLEAN_LAYERS.values(), *FEATURE_LAYERS, "rfm_segments", "rfm_segment_summary"]
-        frames = [self._read(n).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-                  for n in layers]
-        extracts = self.extract_counts().where(~F.col("extract_name").isin(*layers)).select(
-            F.col("extract_name").alias("table_name"), F.col("rows").alias("row_count"))
-        return _union(frames).unionByName(extracts)
+        paths = {n: ("parquet", self.paths.layer(n)) for n in layers}
+        paths.update({n: ("csv", self.paths.extract(n)) for n in EXTRACTS if n not in paths})
+        counts = self._counts(paths)
+        return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

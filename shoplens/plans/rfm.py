@@ -21,6 +21,7 @@ from shoplens.operators import (
     with_scalars,
 )
 from shoplens.plans.features import customer_dimension, valid_orders
+from shoplens.sources.sinks import materialize
 
 SCORE_BINS = 5
 RECENCY_EDGES = {"p20": 0.2, "p40": 0.4, "p60": 0.6, "p80": 0.8}
@@ -86,6 +87,7 @@ def rfm_base(orders_enriched_df: DataFrame, extra_day: bool = True) -> DataFrame
 
 def rfm_scores(base: DataFrame) -> DataFrame:
     """Add R_score, F_score, M_score, RFM_score and RFM_sum."""
+    base = materialize(base, "rfm-base")
     edges = bounded_quantiles(base, "recency", RECENCY_EDGES)
     below = sum(F.when(F.col(e) < F.col("recency"), 1).otherwise(0) for e in RECENCY_EDGES)
     scored = with_scalars(base, edges).withColumn("R_score", (F.lit(5) - below).cast("int")) \
@@ -135,7 +137,7 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
 
 def rfm_ntile(orders_enriched_df: DataFrame, top: int = 20) -> DataFrame:
     """Equal-count tile scoring (SQL NTILE semantics); the ``top`` customers by score sum."""
-    base = rfm_base(orders_enriched_df, extra_day=False)
+    base = materialize(rfm_base(orders_enriched_df, extra_day=False), "rfm-tile-base")
     by_r = rank_by_value_buckets(base, "recency", "customer_id", name="_r_rank")
     by_f = rank_by_value_buckets(by_r, "frequency", "customer_id", name="_f_rank")
     by_m = sequence_numbers(by_f, ["monetary", "customer_id"], name="_m_rank")

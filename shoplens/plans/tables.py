@@ -2,6 +2,9 @@
 
 ``ShopTables`` is what report jobs start from: ask for ``orders_enriched``
 and it cleans and enriches on demand, each layer built once per object.
+The enriched lines and orders, the RFM segments and the lifetime values are
+written once to the shared work area when first built, because most reports
+read them from several branches of one plan.
 Layers that a run has already written can be handed in via ``stored`` so
 later stages read them instead of recomputing.
 """
@@ -13,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import cleaning, features
-from shoplens.sources import load_raw
+from shoplens.sources import load_raw, materialize
 
 
 class ShopTables:
@@ -71,13 +74,13 @@ class ShopTables:
 
     @cached_property
     def order_items_enriched(self) -> DataFrame:
-        return self._get("order_items_enriched",
-                         lambda: features.order_items_enriched(self.order_items, self.products))
+        return self._get("order_items_enriched", lambda: materialize(
+            features.order_items_enriched(self.order_items, self.products), "order-items-enriched"))
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return self._get("orders_enriched", lambda: features.orders_enriched(
-            self.orders, self.order_items_enriched, self.customers, self.payments, self.shipping))
+        return self._get("orders_enriched", lambda: materialize(features.orders_enriched(
+            self.orders, self.order_items_enriched, self.customers, self.payments, self.shipping), "orders-enriched"))
 
     @cached_property
     def customer_features(self) -> DataFrame:
@@ -95,9 +98,10 @@ class ShopTables:
     @cached_property
     def rfm_segments(self) -> DataFrame:
         from shoplens.plans import rfm
-        return self._get("rfm_segments", lambda: rfm.rfm_segments(self.orders_enriched, self.customers))
+        return self._get("rfm_segments", lambda: materialize(
+            rfm.rfm_segments(self.orders_enriched, self.customers), "rfm-segments"))
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
         from shoplens.plans import clv
-        return self._get("customer_ltv", lambda: clv.customer_ltv(self.customer_features))
+        return self._get("customer_ltv", lambda: materialize(clv.customer_ltv(self.customer_features), "customer-ltv"))

@@ -36,3 +36,18 @@ def register_catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> li
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work area and read it back.
+
+    Used for layers that several branches of one plan read (enriched orders,
+    scored customers): the branches then scan the stored table instead of
+    each recomputing the cleaning and joins, and a lost executor recovers
+    from the table rather than from the whole lineage.
+    """
+    from shoplens.session import scratch_path
+
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
