@@ -114,6 +114,14 @@ def inject_defects(spark, raw_dir):
 
 
 # -- data quality --------------------------------------------------------------------------
+def dq_row_counts(spark, raw_dir):
+    return quality.dq_row_counts(_t(spark, raw_dir).raw)
+
+
+def dq_required_columns(spark, raw_dir):
+    return quality.dq_required_columns(spark, raw_dir)
+
+
 def dq_duplicate_keys(spark, raw_dir):
     t = _t(spark, raw_dir)
     return quality.dq_duplicate_keys(t.raw, t.customers)
@@ -203,6 +211,14 @@ def rfm_segment_summary(spark, raw_dir):
     return rfm_plans.rfm_segment_summary(_t(spark, raw_dir).rfm_segments)
 
 
+def segment_distribution(spark, raw_dir):
+    return rfm_plans.segment_distribution(_t(spark, raw_dir).rfm_segments)
+
+
+def rfm_standardize(spark, raw_dir):
+    return clustering.rfm_standardize(_t(spark, raw_dir).rfm_segments)
+
+
 def rfm_ntile(spark, raw_dir):
     return rfm_plans.rfm_ntile(_t(spark, raw_dir).orders_enriched)
 

@@ -39,6 +39,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def dq_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows in each raw table."""
+    return _union([df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                   for name, df in raw.items()])
+
+
+def dq_required_columns(spark, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Required columns missing from each raw export (no rows when every export is complete).
+
+    Reads only the file schemas, never the rows.
+    """
+    from shoplens.sources.raw import RAW_TABLES, missing_columns
+    from shoplens.sources.schemas import REQUIRED_COLUMNS
+
+    rows = []
+    for name in RAW_TABLES:
+        path = f"{raw_dir.rstrip('/')}/{name}.{fmt}"
+        header = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+        rows += [(name, c) for c in missing_columns(header, REQUIRED_COLUMNS[name])]
+    return spark.createDataFrame(rows, "table_name string, column_name string")
+
+
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values occurring more than once, with their row counts."""
     return (df.groupBy(key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)

@@ -135,6 +135,14 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
             .orderBy("sort_order"))
 
 
+def segment_distribution(rfm: DataFrame) -> DataFrame:
+    """The segment summary without the revenue share, largest revenue first."""
+    return (rfm_segment_summary(rfm)
+            .select("segment", "customer_count", "total_revenue", "avg_revenue", "avg_frequency", "avg_recency",
+                    "pct_of_customers")
+            .orderBy(F.col("total_revenue").desc(), "segment"))
+
+
 def rfm_ntile(orders_enriched_df: DataFrame, top: int = 20) -> DataFrame:
     """Equal-count tile scoring (SQL NTILE semantics); the ``top`` customers by score sum."""
     base = materialize(rfm_base(orders_enriched_df, extra_day=False), "rfm-tile-base")
