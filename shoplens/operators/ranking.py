@@ -5,7 +5,7 @@ hot key (one customer with a third of all orders) puts that key in one task
 too. ``sequence_numbers`` instead range-partitions on the full sort key, so
 hot keys spread over many partitions, numbers rows inside each sorted
 partition and adds per-partition offsets. The offsets come from one count per
-partition, so what reaches the driver is bounded by the partition count.
+partition, so what reaches Spark's driver is bounded by the partition count.
 
 Range boundaries are sampled, so the numbered data is written once to the
 shared work folder and read back; every later use sees the same numbering,

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +60,7 @@ def rfm_kmeans(rfm: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
         cost = model.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best_model, best_cost = model, cost
+    assembled.unpersist()
     centres = [list(map(float, c)) for c in best_model.clusterCenters()]
     assigned = _assign(points, centres)
     # Lloyd passes until the assignment is a fixed point of "nearest mean".

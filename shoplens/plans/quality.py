@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import MONEY, money, parse_date
+from shoplens.functions import MONEY, money, parse_date, round_out, safe_ratio
+from shoplens.operators import with_scalars
 from shoplens.plans.rfm import SEGMENT_ORDER
 
 RAW_KEYS = (
@@ -201,8 +202,7 @@ def reconcile_order_revenue(orders_enriched: DataFrame, lines: DataFrame, tolera
 
 
 def dataset_statistics(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    from shoplens.functions import round_out, safe_ratio
-    from shoplens.operators import with_scalars
+    """Ordering customers, order date range, categories and lines per order of the cleaned tables."""
     o = orders.agg(F.count_distinct("customer_id").alias("ordering_customers"),
                    F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
                    F.count("*").alias("_orders"))
