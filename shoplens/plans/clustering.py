@@ -44,6 +44,7 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def _centres(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[list[float]]:
+    """Mean z-vector of each cluster (k rows reach Spark's driver); an empty cluster keeps its centre."""
     rows = assigned.groupBy("_cluster").agg(*[F.avg(z).alias(z) for z in Z]).collect()
     found = {r["_cluster"]: [r[z] for z in Z] for r in rows}
     return [found.get(i, previous[i]) for i in range(k)]

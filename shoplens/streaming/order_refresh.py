@@ -83,7 +83,10 @@ class OrderRefresh:
          .write.mode("append").json(self._commits_path()))
 
     def run(self, raw_orders: DataFrame, stop_after: int | None = None) -> list[str]:
-        """Merge every loaded batch not yet committed, oldest first; returns the batches merged."""
+        """Merge every loaded batch not yet committed, oldest first; returns the batches merged.
+
+        Only the list of load months is collected (bounded by the calendar).
+        """
         batches = sorted(r["b"] for r in raw_orders.select(batch_key(F.col("loaded_at")).alias("b"))
                          .distinct().collect() if r["b"] is not None)
         done = set(self.committed())
