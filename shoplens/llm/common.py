@@ -46,3 +46,9 @@ def text_of(column: str | Column) -> Column:
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, materialised and counted: marked for broadcasting only with at most ``most_rows`` rows."""
+    held = checkpointed(df)
+    return F.broadcast(held) if held.count() <= most_rows else held

@@ -14,12 +14,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, quality, secret_scan, simhash_dedup, url_filter
-from shoplens.llm.common import checkpointed, table
+from shoplens.llm import (
+    decontamination,
+    html_text,
+    license_scan,
+    packing,
+    quality,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    simhash_dedup,
+    url_filter,
+)
+from shoplens.llm.common import checkpointed, small_side, table, text_of
 
 #: (verdict, host, start of the path)
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
+SHARDS = 24
 #: Vocabulary file in the tokenizer folder, and the id that ends each document.
 VOCABULARY, END_ID = "byte_bpe_50k.tiktoken", 1
 
@@ -67,3 +79,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash_dedup.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, in 24 shards of equal row counts with equal texts kept together."""
+    placed = sharding.assign_shards(table(spark, data_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item it covers."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = small_side(decontamination.contaminated_texts(docs, table(spark, data_dir, "benchmark")))
+    keyed = docs.select("doc_id", *decontamination.body_key(text_of("text")))
+    return keyed.join(found, ["body", "size"]).select("doc_id", "item_id", "coverage")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every crawled page."""
+    found = html_text.extract_articles(table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat passages of earlier ones, and a digest of the rest."""
+    found = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their licence and place."""
+    return license_scan.find_licenses(table(spark, data_dir, "documents"))
