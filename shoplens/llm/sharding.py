@@ -18,23 +18,27 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import checkpointed, small_side, text_of
 from shoplens.operators.ranking import sequence_numbers
 
-ROUNDS, LOTS = 3, 1024
+ROUNDS, LOTS = 6, 1024
+#: How far a quota exceeds the mean while documents move; evening out takes the excess back.
+SLACK = 1.1
 
 
 def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
     """Move cells (link, origin, n) towards their neighbours; adds ``label``, the shard each ends up on.
 
-    A shard takes in no more than ``capacity`` less what it holds when the round begins.
+    A shard takes in no more than ``capacity`` less what wants to stay there. Ties
+    between shards are broken anew in each round, so groups that found one full try another.
     """
     state = cells.withColumn("label", F.col("origin"))
-    for _ in range(rounds):
+    for i in range(rounds):
         held = state.groupBy("link", "label").agg(F.sum("n").alias("held"))
-        best = held.groupBy("link").agg(F.max(F.struct("held", (-F.col("label")).alias("label"))).alias("best"))
-        best = best.select("link", (-F.col("best.label")).alias("target"))
+        best = held.groupBy("link").agg(
+            F.max(F.struct("held", F.xxhash64("link", "label", F.lit(i)), "label")).alias("best"))
+        best = best.select("link", F.col("best.label").alias("target"))
         lot = F.pmod(F.xxhash64("link", "origin"), F.lit(LOTS))
         wishes = checkpointed(state.join(best, "link").withColumn("lot", lot))
         # At most shards * LOTS rows: the lots that a shard can take in, in order.
-        loads = state.groupBy(F.col("label").alias("target")).agg(F.sum("n").alias("load"))
+        loads = wishes.where("label = target").groupBy("target").agg(F.sum("n").alias("load"))
         asked = wishes.where("label <> target").groupBy("target", "lot").agg(F.sum("n").alias("n"))
         taken = F.sum("n").over(Window.partitionBy("target").orderBy("lot"))
         granted = (asked.withColumn("taken", taken).join(loads, "target", "left")
@@ -59,7 +63,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     total = max(rows.count(), 1)
     cells = rows.groupBy("link", "origin").agg(F.count("*").alias("n"))
     linked = cells.groupBy("link").agg(F.sum("n").alias("members")).where("members > 1").select("link")
-    moved = propagate(checkpointed(cells.join(linked, "link")), shards, -(-total // shards))
+    moved = propagate(checkpointed(cells.join(linked, "link")), shards, int(SLACK * total / shards) + 1)
     placed = rows.join(small_side(moved.where("label <> origin").select("link", "origin", "label")), ["link", "origin"], "left")
     placed = placed.select("key", "size", "text_crc32", "link", F.coalesce("label", "origin").alias("label"))
     at = F.col("seq") - 1
