@@ -21,6 +21,8 @@ from shoplens.operators.ranking import sequence_numbers
 ROUNDS, LOTS = 6, 1024
 #: How far a quota exceeds the mean while documents move; evening out takes the excess back.
 SLACK = 1.1
+#: How many groups a shard must have room for at least, to count them as small.
+SMALL = 20
 
 
 def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
@@ -28,13 +30,14 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
 
     A shard takes in no more than ``capacity`` less what wants to stay there. Ties
     between shards are broken anew in each round, so groups that found one full try another.
+    In the last round, small groups that are still apart join without asking for room.
     """
     state = cells.withColumn("label", F.col("origin"))
     for i in range(rounds):
         held = state.groupBy("link", "label").agg(F.sum("n").alias("held"))
         best = held.groupBy("link").agg(
-            F.max(F.struct("held", F.xxhash64("link", "label", F.lit(i)), "label")).alias("best"))
-        best = best.select("link", F.col("best.label").alias("target"))
+            F.max(F.struct("held", F.xxhash64("link", "label", F.lit(i)), "label")).alias("best"), F.sum("held").alias("members"))
+        best = best.select("link", F.col("best.label").alias("target"), (F.col("members") * SMALL <= capacity).alias("small"))
         lot = F.pmod(F.xxhash64("link", "origin"), F.lit(LOTS))
         wishes = checkpointed(state.join(best, "link").withColumn("lot", lot))
         # At most shards * LOTS rows: the lots that a shard can take in, in order.
@@ -44,8 +47,9 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
         granted = (asked.withColumn("taken", taken).join(loads, "target", "left")
                    .where(F.col("taken") + F.coalesce("load", F.lit(0)) <= capacity)
                    .select("target", "lot", F.lit(True).alias("granted")))
+        moves = F.col("granted") | (F.col("small") & F.lit(i == rounds - 1))
         state = checkpointed(wishes.join(F.broadcast(granted), ["target", "lot"], "left").select(
-            "link", "origin", "n", F.when(F.col("granted"), F.col("target")).otherwise(F.col("label")).alias("label")))
+            "link", "origin", "n", F.when(moves, F.col("target")).otherwise(F.col("label")).alias("label")))
     return state
 
 
