@@ -67,6 +67,14 @@ class OrderRefresh:
         paths = [self._segment(b) for b in done]
         return self.spark.read.option("basePath", f"{self.root}/segments").parquet(*paths)
 
+    def merged_rows(self) -> dict[str, int]:
+        """How many raw rows each committed batch held when it was last merged."""
+        try:
+            log = self.spark.read.schema("batch string, committed_at string, n_rows bigint").json(self._commits_path())
+            return {r["batch"]: r["n"] for r in log.groupBy("batch").agg(F.max_by("n_rows", "committed_at").alias("n")).collect()}
+        except AnalysisException:
+            return {}
+
     def merge_batch(self, batch: str, rows: DataFrame) -> None:
         """Merge one batch of raw order rows (idempotent for a given batch)."""
         firsts = first_per_key(rows, ["order_id"], "ingest_seq")
@@ -79,20 +87,21 @@ class OrderRefresh:
             cleaned = cleaned.join(beaten.select("order_id"), "order_id", "left_anti")
         cleaned.write.mode("overwrite").parquet(self._segment(batch))
         stamp = datetime.now(timezone.utc).isoformat()
-        (self.spark.createDataFrame([(batch, stamp)], "batch string, committed_at string")
+        (self.spark.createDataFrame([(batch, stamp, rows.count())], "batch string, committed_at string, n_rows bigint")
          .write.mode("append").json(self._commits_path()))
 
     def run(self, raw_orders: DataFrame, stop_after: int | None = None) -> list[str]:
-        """Merge every loaded batch not yet committed, oldest first; returns the batches merged.
+        """Merge every batch with rows not yet merged, oldest first; returns the batches merged.
+
+        A month that has gained rows since it was committed is merged anew.
 
         Only the list of load months is collected (bounded by the calendar).
         """
-        batches = sorted(r["b"] for r in raw_orders.select(batch_key(F.col("loaded_at")).alias("b"))
-                         .distinct().collect() if r["b"] is not None)
-        done = set(self.committed())
+        loaded = raw_orders.groupBy(batch_key(F.col("loaded_at")).alias("b")).agg(F.count("*").alias("n")).collect()
+        done = self.merged_rows()
         merged = []
-        for b in batches:
-            if b in done:
+        for b, n in sorted((r["b"], r["n"]) for r in loaded if r["b"] is not None):
+            if done.get(b) == n:
                 continue
             if stop_after is not None and len(merged) >= stop_after:
                 break

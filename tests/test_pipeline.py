@@ -1,5 +1,7 @@
 """The staged pipeline, its restart behaviour and the incremental order refresh."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,16 @@ def test_incremental_refresh_equals_full_clean(spark, sf0001, out_dir):
     batch = refresh.committed()[3]
     refresh.merge_batch(batch, raw_orders.where(F.date_format("loaded_at", "yyyy-MM") == batch))
     assert _rows(refresh.table(customers)) == full
+
+
+def test_rows_loaded_later_in_a_merged_month_are_merged(spark, out_dir):
+    law = ("order_id bigint, customer_id bigint, order_date string, order_status string, shipping_date string, "
+           "delivery_date string, payment_id bigint, ingest_seq bigint, loaded_at timestamp")
+    row = lambda i, day: (i, 1, "2024-01-02", "Delivered", None, None, i, i, datetime(2024, 1, day))
+    refresh = OrderRefresh(spark, f"{out_dir}/late-rows")
+    customers = spark.createDataFrame([(1,)], "customer_id bigint")
+    first, later = [row(1, 10)], [row(1, 10), row(2, 25)]
+    assert refresh.run(spark.createDataFrame(first, law)) == ["2024-01"]
+    assert refresh.run(spark.createDataFrame(later, law)) == ["2024-01"]
+    assert refresh.run(spark.createDataFrame(later, law)) == []
+    assert sorted(r.order_id for r in refresh.table(customers).collect()) == [1, 2]
