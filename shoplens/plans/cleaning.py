@@ -132,8 +132,8 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     typed = qty_ok.withColumn("unit_price", F.col("unit_price").cast(MONEY))
     priced_all = _median_fill(typed, "unit_price", ["product_id"])
     priced = priced_all.where(F.col("unit_price").isNotNull())
-    d_lo, d_hi = (F.lit(v).cast(DISCOUNT) for v in DISCOUNT_RANGE)
-    discount = F.coalesce(F.col("discount").cast(DISCOUNT), F.lit(0).cast(DISCOUNT))
+    d_lo, d_hi = (F.lit(v).cast("double") for v in DISCOUNT_RANGE)
+    discount = F.coalesce(F.col("discount").cast("double"), F.lit(0.0))
     bounded = priced.withColumn("discount", F.least(F.greatest(discount, d_lo), d_hi).cast(DISCOUNT))
     table = _semi(_semi(bounded, orders, "order_id"), products, "product_id")
     return Cleaned(table.select("order_item_id", "order_id", "product_id", "quantity",

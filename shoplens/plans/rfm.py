@@ -33,14 +33,14 @@ SEGMENT_ORDER = (
 )
 
 SEGMENT_DESCRIPTIONS = {
-    "Champions": "Bought recently, buy often and spend the most",
-    "Loyal Customers": "Buy regularly and spend well",
-    "Potential Loyalists": "Recent customers with a few orders who could become loyal",
-    "New Customers": "Placed a first order recently",
-    "At Risk": "Used to buy often and spend well but have not ordered for a while",
-    "Can't Lose Them": "Were among the best customers but have been gone a long time",
-    "Hibernating": "Low recency, frequency and spend",
-    "Lost": "Lowest scores on recency, frequency and spend",
+    "Champions": "Scores of 4 or 5 on recency, frequency and monetary value",
+    "Loyal Customers": "Frequency of 4 or 5, monetary value of 3 or more, recency of 2 or more",
+    "Potential Loyalists": "Recency of 4 or 5 with a frequency of 2 or 3",
+    "New Customers": "Recency of 4 or 5 with the lowest frequency",
+    "At Risk": "Recency of 1 or 2 with frequency and monetary value of 3 or more",
+    "Can't Lose Them": "Recency of 1 with frequency and monetary value of 4 or 5",
+    "Hibernating": "No other rule fits, mostly scores of 1 and 2",
+    "Lost": "A score of 1 three times",
 }
 
 RFM_SEGMENT_COLUMNS = (

@@ -88,7 +88,7 @@ def inject_defects(df: DataFrame, key: str, rules: DefectRules = CUSTOMER_DEFECT
         cols[c] = F.when(u(f"bad:{c}") < rate, pick.cast(df.schema[c].dataType)).otherwise(cols[c])
     for c, rate in rules.bad_date_rates.items():
         pick = F.element_at(F.array(*[F.lit(v) for v in BAD_DATE_TEXTS]),
-                            (F.floor(u(f"date:{c}") * len(BAD_DATE_TEXTS)) + 1).cast("int"))
+                            (F.floor(u(f"pick-date:{c}") * len(BAD_DATE_TEXTS)) + 1).cast("int"))
         cols[c] = F.when(u(f"date:{c}") < rate, pick).otherwise(cols[c])
     for c, rate in rules.null_rates.items():
         cols[c] = F.when(u(f"null:{c}") < rate, F.lit(None).cast(df.schema[c].dataType)).otherwise(cols[c])

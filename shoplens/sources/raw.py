@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 
@@ -29,10 +30,13 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str, fmt: str = "par
     missing = missing_columns(header_only, REQUIRED_COLUMNS[name])
     if missing:
         raise MissingColumnsError(f"{name}: missing required columns {missing}")
-    reader = spark.read.schema(RAW_SCHEMAS[name])
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.parquet(path)
+    schema = RAW_SCHEMAS[name]
+    if fmt == "csv":  # a CSV schema binds by position, so it follows the file's own column order
+        known = {f.name: f for f in schema.fields}
+        in_file = StructType([known.get(c, StructField(c, StringType())) for c in header_only.columns])
+        rows = spark.read.schema(in_file).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return rows.select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
