@@ -14,11 +14,15 @@ from shoplens.llm import decontamination, packing, quality, secret_scan, simhash
 from shoplens.llm.common import small_side, table
 from shoplens.llm.jobs import END_ID, vocabulary_path
 from shoplens.session import scratch_path
+from shoplens.sources import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    measured = quality.measure(docs, result="_quality")
+    """Drop documents that the quality rules reject.
+
+    The measures are written once: the references and the verdicts both read them.
+    """
+    measured = materialize(quality.measure(docs, result="_quality"), "quality-measures")
     references = small_side(quality.language_references(measured, result="_quality"))
     return quality.judge(measured, references, result="_quality").where("_quality.kept").select(*docs.columns)
 
