@@ -2,9 +2,10 @@
 
 ``ShopTables`` is what report jobs start from: ask for ``orders_enriched``
 and it cleans and enriches on demand, each layer built once per object.
-The enriched lines and orders, the RFM segments and the lifetime values are
-written once to the shared work area when first built, because most reports
-read them from several branches of one plan.
+The enriched orders, the RFM segments and the lifetime values are written once
+to the shared work area when first built, because most reports read them from
+several branches of one plan. Enriched lines stay a plan, so a report on
+products reads only the columns it needs.
 Layers that a run has already written can be handed in via ``stored`` so
 later stages read them instead of recomputing.
 """
@@ -74,8 +75,8 @@ class ShopTables:
 
     @cached_property
     def order_items_enriched(self) -> DataFrame:
-        return self._get("order_items_enriched", lambda: materialize(
-            features.order_items_enriched(self.order_items, self.products), "order-items-enriched"))
+        return self._get("order_items_enriched", lambda: features.order_items_enriched(
+            self.order_items, self.products))
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
@@ -93,7 +94,9 @@ class ShopTables:
 
     @property
     def valid_lines(self) -> DataFrame:
-        return features.valid_lines(self.order_items_enriched, self.orders_enriched)
+        # The status is all that counts here, so cleaned orders do unless enriched ones are at hand.
+        orders = self.stored["orders_enriched"] if "orders_enriched" in self.stored else self.orders
+        return features.valid_lines(self.order_items_enriched, orders)
 
     @cached_property
     def rfm_segments(self) -> DataFrame:
@@ -105,3 +108,22 @@ class ShopTables:
     def customer_ltv(self) -> DataFrame:
         from shoplens.plans import clv
         return self._get("customer_ltv", lambda: materialize(clv.customer_ltv(self.customer_features), "customer-ltv"))
+
+
+class SlicedTables(ShopTables):
+    """Tables cut to a slice, given as ``stored`` layers.
+
+    Customers keep the segment and lifetime value that they have in ``whole``.
+    """
+
+    def __init__(self, whole: ShopTables, stored: dict[str, DataFrame]):
+        super().__init__(whole.spark, whole.raw, stored)
+        self.whole = whole
+
+    @cached_property
+    def rfm_segments(self) -> DataFrame:
+        return self.whole.rfm_segments.join(self.customers.select("customer_id"), "customer_id", "left_semi")
+
+    @cached_property
+    def customer_ltv(self) -> DataFrame:
+        return self.whole.customer_ltv.join(self.customers.select("customer_id"), "customer_id", "left_semi")
