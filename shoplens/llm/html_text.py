@@ -3,9 +3,10 @@
 A page is a stream of text slots, each with the chain of elements around it.
 Repeats in a stream fold into one repeated group. Aligning a host's streams one
 after another gives its wrapper, a regular expression without alternatives: slots
-that all pages have, optional ones, and repeated ones. The wrapper knows how much
-text each slot holds over the whole host, and so which part of the layout is the
-article. Its slots are then read from every page.
+that all pages have, optional ones, and repeated ones. Every slot keeps digests of its
+texts. A text that most pages of the host have in a slot belongs to the layout; how
+much the other text of each slot comes to shows which part is the article. Its
+slots are then read from every page, without the layout's texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -38,6 +41,14 @@ AROUND_NAMES = set(
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related replies reply "
     "responses share sidebar signup social sponsor sponsored subscribe widget".split())
 MAIN_TAGS, MAIN_SHARE = {"article", "main"}, 0.7
+#: Least number of different pages that show a text to be part of the layout.
+LAYOUT_PAGES = 3
+#: Texts on a smaller share of a batch's pages are not counted further; the layout's are on more than half of all.
+RARE = 0.05
+#: Stands for one character of the texts that are not counted on their own.
+OTHER = "1."
+#: Ends a block of text; white space, so that it never shows.
+BORDER = "\f"
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -46,7 +57,7 @@ def _label(tag: str, attributes: str) -> str:
 
 
 def slots(page: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of every run of text; white space stays as it is, and element borders give a space."""
+    """(path, text) of every run of text; white space stays as it is, and borders of block elements give ``BORDER``."""
     stack: list[tuple[str, str]] = []
     path = ""
     for m in TOKEN.finditer(page):
@@ -56,7 +67,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             names = m["attributes"]
             if tag in VOID or (tag in INLINE and (m["end"] or not AROUND_NAMES & set(_label(tag, names).split(".")))):
                 if tag not in INLINE:
-                    yield path, " "
+                    yield path, BORDER
                 if not (m["end"] and any(tag == t for t, _ in stack)):
                     continue
             if m["end"]:
@@ -69,7 +80,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
                     stack.pop()
                 if not names.rstrip().endswith("/") or tag not in ("svg", "path"):
                     stack.append((tag, _label(tag, names)))
-            yield path, " " if tag not in INLINE else ""
+            yield path, BORDER if tag not in INLINE else ""
             path = "/".join(label for _, label in stack)
 
 
@@ -83,6 +94,31 @@ def is_around(path: str) -> bool:
     return False
 
 
+def blocks(page: str) -> list[tuple[str, str]]:
+    """(path, text) of every block with text, in single spaces; inline elements do not divide a block."""
+    out: list[tuple[str, str]] = []
+    held, at = [], ""
+
+    def end() -> None:
+        if text := " ".join("".join(held).split()):
+            out.append((at, text))
+        held.clear()
+
+    for path, text in slots(page):
+        if text == BORDER or path != at:
+            end()
+            at = path
+        held.append(text)
+    end()
+    return out
+
+
+def digest(text: str) -> str:
+    """Length and checksums of a text."""
+    data = text.encode("utf-8", "surrogatepass")
+    return f"{len(text)}.{zlib.crc32(data):x}{zlib.adler32(data):x}"
+
+
 def fold(stream: list[list]) -> list[list]:
     """Turn neighbouring repeats of up to four slots into one repeated group."""
     for size in range(1, 5):
@@ -98,9 +134,20 @@ def fold(stream: list[list]) -> list[list]:
     return stream
 
 
+def characters(texts: dict[str, int]) -> int:
+    return sum(n * int(text.split(".")[0]) for text, n in texts.items())
+
+
+def without(texts: Counter, least: float) -> Counter:
+    """``texts`` with those on fewer than ``least`` pages only as characters."""
+    often = Counter({t: n for t, n in texts.items() if n >= least and t != OTHER})
+    often[OTHER] = characters(texts) - characters(often)
+    return often
+
+
 def stream_of(page: str) -> list[list]:
-    """[path, optional, repeated, characters] of every slot with text."""
-    return fold([[path, False, False, n] for path, text in slots(page) if (n := len(text.strip()))])
+    """[path, optional, repeated, texts] of every slot with text; ``texts`` counts the page once for each digest."""
+    return fold([[path, False, False, Counter([text])] for path, text in dict.fromkeys((p, digest(t)) for p, t in blocks(page))])
 
 
 def align(wrapper: list[list], stream: list[list]) -> list[list]:
@@ -115,15 +162,8 @@ def align(wrapper: list[list], stream: list[list]) -> list[list]:
     return fold(out)
 
 
-def main_slots(wrapper: list[list]) -> list[str]:
-    """Paths of the article's slots."""
-    sizes: dict[str, int] = {}
-    for path, _, _, n in wrapper:
-        if not is_around(path):
-            sizes[path] = sizes.get(path, 0) + n
-    marked = [p for p in sizes if MAIN_TAGS & {e.split(".")[0] for e in p.split("/")}]
-    if marked:
-        return marked
+def _largest_part(sizes: dict[str, int]) -> list[str]:
+    """The paths inside the smallest element that has most of the text."""
     top, total = "", sum(sizes.values())
     while True:  # go down as long as one element has most of the text
         inside: dict[str, int] = {}
@@ -137,48 +177,78 @@ def main_slots(wrapper: list[list]) -> list[str]:
         top = best
 
 
-def article(page: str, paths: set[str]) -> str:
-    """The page's text in the given slots, or in its own article if it has none of them."""
-    found = list(slots(page))
-    text = " ".join("".join(t if p in paths else " " for p, t in found).split())
+def main_paths(sizes: dict[str, int]) -> list[str]:
+    """Paths of the article's slots, from the characters of every slot."""
+    sizes = {path: n for path, n in sizes.items() if not is_around(path)}
+    marked = [p for p in sizes if MAIN_TAGS & {e.split(".")[0] for e in p.split("/")}]
+    return marked or _largest_part(sizes)
+
+
+def main_slots(wrapper: list[list], pages: int = 1) -> dict[str, list[str]]:
+    """Paths of the article's slots, each with the digests of texts that belong to the layout of the ``pages``."""
+    texts: dict[str, Counter] = {}
+    for path, _, _, found in wrapper:
+        texts.setdefault(path, Counter()).update(found)
+    layout = {path: [t for t, n in found.items() if t != OTHER and n >= LAYOUT_PAGES and 2 * n > pages] for path, found in texts.items()}
+    sizes = {path: characters(found) - characters({t: found[t] for t in layout[path]}) for path, found in texts.items()}
+    return {path: layout[path] for path in main_paths(sizes)}
+
+
+def article(page: str, wanted: dict[str, list[str]]) -> str:
+    """The page's text in the given slots but for the layout's, or in its own article if that leaves nothing."""
+    found = blocks(page)
+    text = " ".join(t for p, t in found if p in wanted and not (wanted[p] and digest(t) in wanted[p]))
     if not text:
-        own = set(main_slots(stream_of(page)))
-        text = " ".join("".join(t if p in own else " " for p, t in found).split())
+        own = main_slots(stream_of(page))
+        text = " ".join(t for p, t in found if p in own)
     return text
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, slots): the article's slots for every host, from rows (host, html).
+    """(host, slots): the article's slots for every host as JSON, from rows (host, html).
 
     Tasks align the pages that they hold, so a host has one wrapper per batch to
-    merge however many pages it has.
+    merge however many pages it has. Copies of a page count once in a batch: what
+    only they have in common is no layout.
     """
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[str, list] = {}
+            different: Counter = Counter()
             seen: set[tuple] = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 stream = stream_of(page.as_py())
-                shape = (host, tuple(s[0] for s in stream))
-                if shape in seen and len(found[host]) == len(stream) and all(a[0] == b[0] for a, b in zip(found[host], stream)):
+                content = (host, hash(tuple(t for s in stream for t in s[3])))
+                if content in seen:
+                    for slot in stream:
+                        slot[3] = without(slot[3], 2)
+                else:
+                    seen.add(content)
+                    different[host] += 1
+                if host not in found:
+                    found[host] = stream
+                elif len(found[host]) == len(stream) and all(a[0] == b[0] for a, b in zip(found[host], stream)):
                     for a, b in zip(found[host], stream):
-                        a[2], a[3] = a[2] or b[2], a[3] + b[3]
+                        a[2] = a[2] or b[2]
+                        a[3].update(b[3])
                 else:
-                    found[host] = align(found[host], stream) if host in found else stream
-                    seen.add(shape)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())],
-                                             ["host", "wrapper"])
+                    found[host] = align(found[host], stream)
+            wrappers = [json.dumps([[*s[:3], without(s[3], RARE * different[host])] for s in w]) for host, w in found.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.string()), pa.array([different[h] for h in found], pa.int64()), pa.array(wrappers, pa.string())],
+                ["host", "pages", "wrapper"])
 
     def merge(key, rows):
         import pandas as pd
 
         wrapper: list[list] = []
         for i, text in enumerate(sorted(rows["wrapper"])):
-            wrapper = align(wrapper, json.loads(text)) if i else json.loads(text)
-        return pd.DataFrame({"host": [key[0]], "slots": [main_slots(wrapper)]})
+            more = [[*s[:3], Counter(s[3])] for s in json.loads(text)]
+            wrapper = align(wrapper, more) if i else more
+        return pd.DataFrame({"host": [key[0]], "slots": [json.dumps(main_slots(wrapper, int(rows["pages"].sum())))]})
 
-    return pages.select("host", "html").mapInArrow(part, "host string, wrapper string").groupBy("host").applyInPandas(
-        merge, "host string, slots array<string>")
+    return pages.select("host", "html").mapInArrow(part, "host string, pages bigint, wrapper string").groupBy("host").applyInPandas(
+        merge, "host string, slots string")
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -191,7 +261,8 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", p
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article(p.as_py(), set(s.as_py() or ())) for p, s in zip(batch.column(2), batch.column(3))]
+            slots_of = {s: json.loads(s or "{}") for s in batch.column(3).unique().to_pylist()}
+            texts = [article(p.as_py(), slots_of[s]) for p, s in zip(batch.column(2), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["key", "url", "text"])
 
     kind = rows.schema["key"].dataType.simpleString()
