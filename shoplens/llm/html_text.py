@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,12 @@ AROUND_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related replies reply "
     "responses share sidebar signup social sponsor sponsored subscribe widget".split())
+#: Words that may stand beside those in a name.
+PLACES = set("area bar block bottom box container inner left list main outer primary right secondary section site top wrap wrapper".split())
+#: What is never the article, however much of a page's text it has.
+NEVER_MAIN = set(
+    "breadcrumb breadcrumbs button comment comments consent cookie cookies disqus footer head iframe menu nav navbar navigation "
+    "noscript object related replies reply responses select svg template".split())
 MAIN_TAGS, MAIN_SHARE = {"article", "main"}, 0.7
 #: Least number of different pages that show a text to be part of the layout.
 LAYOUT_PAGES = 3
@@ -52,8 +59,24 @@ BORDER = "\f"
 
 
 def _label(tag: str, attributes: str) -> str:
+    """The tag and its whole names, without digits: ``div.has-sidebar.layout``."""
     names = " ".join("".join(m) for m in NAMES.findall(attributes)) if "=" in attributes else ""
-    return ".".join([tag, *sorted(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))])
+    words = (re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for name in names.split())
+    return ".".join([tag, *sorted({"-".join(w) for w in words if w})])
+
+
+@lru_cache(maxsize=10_000)
+def _around_words(label: str) -> frozenset[str]:
+    """What marks an element as surroundings: its tag, or the listed words of a name that has no others."""
+    tag, *names = label.split(".")
+    if tag in AROUND_TAGS:
+        return frozenset([tag])
+    parts = [set(name.split("-")) for name in names]
+    if tag == "article":
+        return frozenset({"comment", "reply"} & set().union(*parts))
+    if tag in ("html", "body", *MAIN_TAGS):
+        return frozenset()
+    return frozenset(w for p in parts if p <= AROUND_NAMES | PLACES for w in p & AROUND_NAMES)
 
 
 def slots(page: str) -> Iterator[tuple[str, str]]:
@@ -65,7 +88,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             yield path, html.unescape(text)
         elif tag := (m["tag"] or "").lower():
             names = m["attributes"]
-            if tag in VOID or (tag in INLINE and (m["end"] or not AROUND_NAMES & set(_label(tag, names).split(".")))):
+            if tag in VOID or (tag in INLINE and (m["end"] or not _around_words(_label(tag, names)))):
                 if tag not in INLINE:
                     yield path, BORDER
                 if not (m["end"] and any(tag == t for t, _ in stack)):
@@ -84,16 +107,6 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             path = "/".join(label for _, label in stack)
 
 
-def is_around(path: str) -> bool:
-    """Whether a slot lies in a menu, an advert or the like."""
-    for element in path.split("/"):
-        tag, *names = element.split(".")
-        if tag in AROUND_TAGS or (tag not in ("html", "body", *MAIN_TAGS) and AROUND_NAMES & set(names)) or (
-                tag == "article" and {"comment", "reply"} & set(names)):
-            return True
-    return False
-
-
 def blocks(page: str) -> list[tuple[str, str]]:
     """(path, text) of every block with text, in single spaces; inline elements do not divide a block."""
     out: list[tuple[str, str]] = []
@@ -178,10 +191,35 @@ def _largest_part(sizes: dict[str, int]) -> list[str]:
 
 
 def main_paths(sizes: dict[str, int]) -> list[str]:
-    """Paths of the article's slots, from the characters of every slot."""
-    sizes = {path: n for path, n in sizes.items() if not is_around(path)}
-    marked = [p for p in sizes if MAIN_TAGS & {e.split(".")[0] for e in p.split("/")}]
-    return marked or _largest_part(sizes)
+    """Paths of the article's slots, from the characters of every slot.
+
+    An element that looks like surroundings is none if it has most of the text, or
+    if the article element lies in it and not outside.
+    """
+    inside: dict[str, int] = {}
+    for path, n in sizes.items():
+        for m in re.finditer("/|$", path):
+            inside[path[:m.start()]] = inside.get(path[:m.start()], 0) + n
+    total = sum(sizes.values())
+    free: dict[str, int] = {}
+    marked: dict[int, dict[str, int]] = {}  # by the number of surroundings that the article element lies in
+    for path, n in sizes.items():
+        elements = path.split("/")
+        around = []
+        for i, element in enumerate(elements):
+            words = _around_words(element)
+            wraps = words and not words & NEVER_MAIN and inside["/".join(elements[:i + 1])] >= MAIN_SHARE * total
+            around.append(bool(words) and not wraps)
+        main = next((i for i, e in enumerate(elements) if e.split(".")[0] in MAIN_TAGS and not around[i]), None)
+        if not any(around):
+            free[path] = n
+        if main is not None and not any(around[main:]):
+            marked.setdefault(sum(around), {})[path] = n
+    if marked:
+        best = marked[min(marked)]
+        if 0 in marked or sum(best.values()) > sum(free.values()):
+            return list(best)
+    return _largest_part(free)
 
 
 def main_slots(wrapper: list[list], pages: int = 1) -> dict[str, list[str]]:
