@@ -3,8 +3,9 @@
 Known formats are found by pattern. Every other long run of key characters is a
 candidate: a window slides over it, and the Shannon entropy of the window's
 characters is kept up to date from the counts of the one character that enters
-and the one that leaves. Hexadecimal runs and mixed runs have limits of their
-own. An allow list suppresses strings that look random but are public, such as
+and the one that leaves. A small alphabet gives less entropy, so every alphabet has
+a limit of its own; strings of letters and digits are also judged apart from what
+separators join to them. An allow list suppresses strings that look random but are public, such as
 UUIDs, digests of package files and placeholders.
 
 All of it is column expressions, so a scan needs no shuffle.
@@ -27,8 +28,13 @@ KINDS = (*KNOWN, "entropy")
 
 WINDOW = 24
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: Bits per character that a window must reach, by character class.
-HEX_LIMIT, MIXED_LIMIT = 3.0, 4.0
+#: A string between separators.
+PIECE = rf"(?<![A-Za-z0-9])[A-Za-z0-9]{{{WINDOW},}}"
+#: Bits per character that a window must reach, by the alphabet of the whole string. But for
+#: hexadecimal digits, 199 of 200 random windows reach it: of base36, base32 and base62.
+LIMITS = {"^[0-9A-Fa-f]+$": 3.0, "^[a-z0-9]+$": 3.55, "^[A-Z0-9]+$": 3.49, "^[A-Za-z0-9]+$": 3.82}
+#: The same for strings with separators, which words joined by them must not reach.
+JOINED_LIMIT = 4.0
 #: Random-looking strings that are no secrets.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^sha(1|256|384|512)-"
            r"|(?i)example|sample|dummy|placeholder|changeme|xxxx|01234567|abcdefgh")
@@ -64,12 +70,12 @@ def _weight(count: Column) -> Column:
 
 
 def random_part(token: Column, window: int = WINDOW) -> Column:
-    """First and last position (exclusive) in ``token`` covered by windows over their class's limit.
+    """First and last position (exclusive) in ``token`` covered by windows over their alphabet's limit.
 
     The entropy of a window of w characters is log2(w) - sum(c * log2(c)) / w
     over the counts c of its characters, so one step changes two terms.
     """
-    limit = F.when(token.rlike("^[0-9A-Fa-f]+$"), HEX_LIMIT).otherwise(MIXED_LIMIT)
+    limit = F.coalesce(*(F.when(token.rlike(alphabet), bits) for alphabet, bits in LIMITS.items()), F.lit(JOINED_LIMIT))
     #: Candidates hold only characters from '+' (43) to 'z' (122).
     codes = F.transform(F.array_remove(F.split(token, ""), ""), lambda c: F.ascii(c) - 43)
     start = F.struct(F.array_repeat(F.lit(0), 80).alias("counts"), F.lit(0.0).alias("sum"),
@@ -99,17 +105,25 @@ def entropy_spans(text: Column, known: Column) -> Column:
     """Spans of random-looking strings outside the ``known`` spans and the allow list."""
     kind = KINDS.index("entropy")
 
+    token = lambda span: F.substring(text, span["start"] + 1, span["stop"] - span["start"])
+    apart = lambda spans, others: F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["stop"]) & (s["start"] < o["stop"])))
+
     def judged(span: Column) -> Column:
-        token = F.substring(text, span["start"] + 1, span["stop"] - span["start"])
-        worth = token.rlike("[0-9]") & token.rlike("[A-Za-z]") & ~token.rlike(ALLOWED)
+        worth = token(span).rlike("[0-9]") & token(span).rlike("[A-Za-z]")
         nothing = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last"))
-        return let(F.when(worth, random_part(token)).otherwise(nothing), lambda part: F.struct(
+        return let(F.when(worth, random_part(token(span))).otherwise(nothing), lambda part: F.struct(
             (span["start"] + part["first"]).alias("start"), F.lit(kind).alias("kind"),
             F.when(part["first"] < 0, F.lit(-1)).otherwise(span["start"] + part["last"]).alias("stop")))
 
-    free = F.filter(pattern_spans(text, CANDIDATE, kind), lambda s: ~F.exists(
-        known, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
-    return F.filter(F.transform(free, judged), lambda s: s["stop"] >= 0)
+    def random_spans(runs: Column) -> Column:
+        public = F.filter(runs, lambda s: token(s).rlike(ALLOWED))
+        every = F.array_distinct(F.concat(runs, pattern_spans(text, PIECE, kind)))
+        found = F.filter(F.transform(apart(every, F.concat(known, public)), judged), lambda s: s["stop"] >= 0)
+        return let(found, lambda all_: F.filter(all_, lambda s: ~F.exists(  # a string inside another one's span adds nothing
+            all_, lambda o: (o["start"] <= s["start"]) & (s["stop"] <= o["stop"]) & (o != s))))
+
+    runs = pattern_spans(text, CANDIDATE, kind)
+    return F.when(text.rlike(CANDIDATE), let(runs, random_spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", known: str = "known_secrets", spans: str = "secrets") -> DataFrame:
