@@ -27,17 +27,19 @@ KNOWN = {
 KINDS = (*KNOWN, "entropy")
 
 WINDOW = 24
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Strings between separators that stand for a secret. Four x can also come up in a long random string.
+PLACEHOLDER = (r"(?i:[A-Z0-9]*(?:example|sample|dummy|placeholder|changeme|01234567|abcdefgh)|[A-Z0-9]{0,8}x{4,}[A-Z0-9]{0,8}(?![A-Z0-9]))")
+#: Runs of strings and separators, up to the next placeholder.
+CANDIDATE = rf"(?:[+/_=-]++|(?<![A-Za-z0-9])(?!{PLACEHOLDER})[A-Za-z0-9]++)++"
 #: A string between separators.
-PIECE = rf"(?<![A-Za-z0-9])[A-Za-z0-9]{{{WINDOW},}}"
+PIECE = rf"(?<![A-Za-z0-9])(?!{PLACEHOLDER})[A-Za-z0-9]{{{WINDOW},}}"
 #: Bits per character that a window must reach, by the alphabet of the whole string. But for
 #: hexadecimal digits, 199 of 200 random windows reach it: of base36, base32 and base62.
 LIMITS = {"^[0-9A-Fa-f]+$": 3.0, "^[a-z0-9]+$": 3.55, "^[A-Z0-9]+$": 3.49, "^[A-Za-z0-9]+$": 3.82}
 #: The same for strings with separators, which words joined by them must not reach.
 JOINED_LIMIT = 4.0
 #: Random-looking strings that are no secrets.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^sha(1|256|384|512)-"
-           r"|(?i)example|sample|dummy|placeholder|changeme|xxxx|01234567|abcdefgh")
+ALLOWED = r"^[+/_=-]*([0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[+/_=-]*$|sha(1|256|384|512)-)"
 
 SPAN = "struct<start:int,kind:int,stop:int>"
 
@@ -122,8 +124,8 @@ def entropy_spans(text: Column, known: Column) -> Column:
         return let(found, lambda all_: F.filter(all_, lambda s: ~F.exists(  # a string inside another one's span adds nothing
             all_, lambda o: (o["start"] <= s["start"]) & (s["stop"] <= o["stop"]) & (o != s))))
 
-    runs = pattern_spans(text, CANDIDATE, kind)
-    return F.when(text.rlike(CANDIDATE), let(runs, random_spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    runs = pattern_spans(text, CANDIDATE, kind, least=WINDOW)
+    return F.when(text.rlike(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), let(runs, random_spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", known: str = "known_secrets", spans: str = "secrets") -> DataFrame:
