@@ -9,6 +9,8 @@ the end. Documents are cut only where a window would otherwise need much padding
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,19 +33,39 @@ SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+
 LONG_BLANKS = re.compile("[ \\t-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{5000,}(?=[^ \\t-\\r])")
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Tokens that a text is split at before anything else, from the tokenizer's JSON file beside the ranks, if it has one."""
+    path = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file).get("added_tokens", [])
+    if any(t.get(k) for t in tokens for k in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 @lru_cache(maxsize=4)
 def rank_encoder(path: str) -> Callable[[str], list[int]]:
-    """Encoder for a vocabulary file of base64 tokens and ranks; special tokens' strings are ordinary text."""
+    """Encoder for a vocabulary file of base64 tokens and ranks; added tokens in a text get their own ids."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def encode(text: str) -> list[int]:
+    added = added_tokens(path)
+    borders = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
+
+    def ordinary(text: str) -> list[int]:
         cuts = [0, *(m.end() - 1 for m in LONG_BLANKS.finditer(text)), len(text)] if len(text) > 5000 else [0, len(text)]
         return plain(text) if len(cuts) == 2 else [i for a, b in zip(cuts, cuts[1:]) for i in plain(text[a:b])]
 
+    def encode(text: str) -> list[int]:
+        parts = borders.split(text)
+        return ordinary(text) if len(parts) == 1 else [
+            i for n, part in enumerate(parts) for i in ([added[part]] if n % 2 else ordinary(part))]
+
     return encode
 
 
