@@ -33,6 +33,12 @@ TEMPLATES = {
     "MIT": ("Released under the MIT License.", "mit"),
     "MPL-2.0": ("Subject to the terms of the Mozilla Public License, version 2.0.", "mozilla public 2.0"),
 }
+GNU_HEADER = (" This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} License as published "
+              "by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
+#: Standard headers that files have instead of the short notice.
+HEADERS = {"GPL-2.0": GNU_HEADER.format("General Public", 2), "GPL-3.0": GNU_HEADER.format("General Public", 3),
+           "LGPL-3.0": GNU_HEADER.format("Lesser General Public", 3),
+           "CC-BY-4.0": " Creative Commons Attribution 4.0 International Public License"}
 #: Blocks worth compressing: sentences or lines that speak of a licence.
 CUE = re.compile(r"(?i)licen[sc]|spdx|creative commons|\bCC BY")
 WORDS = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
@@ -47,7 +53,7 @@ def compressors() -> dict:
     import zstandard as zstd
 
     make = lambda **more: zstd.ZstdCompressor(level=3, write_checksum=False, write_content_size=False, **more)
-    known = {name: make(dict_data=zstd.ZstdCompressionDict(text.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
+    known = {name: make(dict_data=zstd.ZstdCompressionDict((text + HEADERS.get(name, "")).encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
              for name, (text, _) in TEMPLATES.items()}
     return {None: make(), **known}
 
@@ -57,38 +63,44 @@ def _words(text: str) -> list[str]:
 
 
 def confirmed(name: str, block: str) -> bool:
-    """Whether the block has the licence's decisive words in order, and none that decide for a sibling."""
-    words = iter(found := _words(block))
-    needed = TEMPLATES[name][1].split()
-    rivals = {w for _, other in TEMPLATES.values() for w in other.split() if w.isalpha()} - set(needed)
-    has = all(any(w == n or w == f"{n}.0" for w in words) for n in needed)
-    return has and not (rivals - {"by"}) & set(found)
+    """Whether the block has the licence's name in one piece, and then its version; siblings have other words in the name."""
+    *title, version = TEMPLATES[name][1].split()
+    if not title:
+        return re.search(r"\bMIT\b|(?i:\bmit licen[sc]e)", block) is not None
+    found = _words(block)
+    near = len(found) if title[0] == "gnu" else 4 if title[0] in ("apache", "mozilla") else 1
+    return any(found[i:i + len(title)] == title and {version, f"{version}.0"} & set(found[i + len(title):i + len(title) + near])
+               for i in range(len(found)))
 
 
 @lru_cache(maxsize=10_000)
-def license_of(block: str) -> tuple[str, float] | None:
-    """The licence that a block names and the share of its compressed size that the template saves."""
-    body = block.encode("utf-8", "surrogatepass")
+def licenses_of(block: str) -> list[tuple[str, float]]:
+    """The licences that a notice names, and the share of its compressed size that each one's template saves."""
+    body = " ".join(block.split()).encode("utf-8", "surrogatepass")
     size = {name: len(c.compress(body)) for name, c in compressors().items()}
     plain = size.pop(None)
-    for name in sorted(size, key=lambda n: (size[n], n)):
-        saving = 1 - size[name] / plain
-        if saving < MIN_SAVING:
-            return None
-        if confirmed(name, block):
-            return name, saving
-    return None
+    if 1 - min(size.values()) / plain < MIN_SAVING:
+        return []
+    return [(name, 1 - size[name] / plain) for name in sorted(size, key=lambda n: (size[n], n)) if confirmed(name, block)]
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Sentences and lines with a cue, and where they start; a full stop inside a number ends none."""
+def notices(text: str) -> Iterator[tuple[int, str, str, float]]:
+    """(start, notice, licence, saving): lines that are a notice, else sentences over several lines.
+
+    A full stop inside a number ends no sentence; an empty line does.
+    """
+    def found(start: int, end: int) -> list[tuple[int, str, str, float]]:
+        block = text[start:end]
+        at = start + len(block) - len(block.lstrip())
+        return [(at, block.strip(), *hit) for hit in licenses_of(block.strip())] if CUE.search(block) else []
+
     if not CUE.search(text):
         return
     start = 0
-    for end in [m.end() for m in re.finditer(r"\n|[.!?](?=\s)", text)] + [len(text)]:
-        block = text[start:end]
-        if CUE.search(block):
-            yield start + len(block) - len(block.lstrip()), block.strip()
+    for end in [m.end() for m in re.finditer(r"\n[^\S\n]*(?=\n)|[.!?](?=\s)", text)] + [len(text)]:
+        if CUE.search(text, start, end):
+            lines = [start, *(m.end() for m in re.compile(r"\n").finditer(text, start, end)), end]
+            yield from [hit for a, b in zip(lines, lines[1:]) for hit in found(a, b)] or found(start, end)
         start = end
 
 
@@ -102,8 +114,8 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, found[0], at, block, found[1]) for doc, body in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for at, block in blocks(body.as_py()) if (found := license_of(block))]
+            rows = [(doc, name, at, notice, saving) for doc, body in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for at, notice, name, saving in notices(body.as_py())]
             types = [batch.schema.field(0).type, pa.string(), pa.int64(), pa.string(), pa.float64()]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
