@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     decontamination,
     html_text,
+    language_model,
     license_scan,
     packing,
     quality,
@@ -24,6 +26,7 @@ from shoplens.llm import (
     secret_scan,
     sharding,
     simhash_dedup,
+    token_alignment,
     url_filter,
 )
 from shoplens.llm.common import checkpointed, small_side, table, text_of
@@ -34,10 +37,14 @@ URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 SHARDS = 24
 #: Vocabulary file in the tokenizer folder, and the id that ends each document.
 VOCABULARY, END_ID = "byte_bpe_50k.tiktoken", 1
+#: Tokenizer that the vocabulary is aligned with.
+OTHER_VOCABULARY = "piece_bpe_32k.model"
+#: One document in so many is kept from the language model, to test it on.
+FOLDS, HELD_OUT = 5, 1
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +118,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in the documents, with their licence and place."""
     return license_scan.find_licenses(table(spark, data_dir, "documents"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers align in every document, and how usual its links are in the corpus."""
+    found = token_alignment.align_tokens(
+        table(spark, data_dir, "documents"), vocabulary_path(), vocabulary_path(name=OTHER_VOCABULARY),
+        summary=lambda groups: hashlib.sha256(groups.encode()).hexdigest())
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model learned from four fifths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT
+    scores = language_model.score(docs, *(learned := language_model.learn(docs.where(~held_out))))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(learned[1].total).cast("long").alias("train_tokens"), "base_score", "score")
