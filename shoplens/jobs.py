@@ -167,7 +167,7 @@ def dq_profile(spark, raw_dir):
 
 def dq_value_rules(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return quality.dq_value_rules(t.orders_enriched, t.order_items, t.customers, t.rfm_segments)
+    return quality.dq_value_rules(t.orders_with("revenue"), t.order_items, t.customers, t.rfm_segments)
 
 
 def reconcile_line_formulas(spark, raw_dir):
@@ -176,7 +176,7 @@ def reconcile_line_formulas(spark, raw_dir):
 
 def reconcile_order_revenue(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return quality.reconcile_order_revenue(t.orders_enriched, t.order_items_enriched)
+    return quality.reconcile_order_revenue(t.orders_with("revenue"), t.order_items_enriched)
 
 
 def dataset_statistics(spark, raw_dir):
@@ -199,7 +199,7 @@ def customer_features(spark, raw_dir):
 
 def feature_headlines(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return feature_summary(t.orders_enriched, t.customer_features)
+    return feature_summary(t.orders_with("revenue", "profit"), t.customer_features)
 
 
 # -- RFM, lifetime value, clustering -------------------------------------------------------
@@ -220,7 +220,7 @@ def rfm_standardize(spark, raw_dir):
 
 
 def rfm_ntile(spark, raw_dir):
-    return rfm_plans.rfm_ntile(_t(spark, raw_dir).orders_enriched)
+    return rfm_plans.rfm_ntile(_t(spark, raw_dir).orders_with("revenue"))
 
 
 def high_value_by_state(spark, raw_dir):
@@ -283,83 +283,83 @@ def cluster_segment_crosstab(spark, raw_dir):
 
 # -- revenue -------------------------------------------------------------------------------
 def headline_kpis(spark, raw_dir):
-    return rev.headline_kpis(_t(spark, raw_dir).valid_orders)
+    return rev.headline_kpis(_t(spark, raw_dir).sales())
 
 
 def monthly_revenue(spark, raw_dir):
-    return rev.monthly_revenue(_t(spark, raw_dir).valid_orders)
+    return rev.monthly_revenue(_t(spark, raw_dir).sales())
 
 
 def revenue_mom(spark, raw_dir):
-    return rev.revenue_mom(_t(spark, raw_dir).valid_orders)
+    return rev.revenue_mom(_t(spark, raw_dir).sales())
 
 
 def best_months(spark, raw_dir):
-    return rev.best_months(_t(spark, raw_dir).valid_orders)
+    return rev.best_months(_t(spark, raw_dir).sales())
 
 
 def running_revenue(spark, raw_dir):
-    return rev.running_revenue(_t(spark, raw_dir).valid_orders)
+    return rev.running_revenue(_t(spark, raw_dir).sales())
 
 
 def order_growth_mom(spark, raw_dir):
-    return rev.order_growth_mom(_t(spark, raw_dir).valid_orders)
+    return rev.order_growth_mom(_t(spark, raw_dir).sales())
 
 
 def weekday_pattern(spark, raw_dir):
-    return rev.weekday_pattern(_t(spark, raw_dir).valid_orders)
+    return rev.weekday_pattern(_t(spark, raw_dir).sales("day_of_week"))
 
 
 def order_status_mix(spark, raw_dir):
-    return rev.order_status_mix(_t(spark, raw_dir).orders_enriched)
+    return rev.order_status_mix(_t(spark, raw_dir).orders_with())
 
 
 def monthly_trends(spark, raw_dir):
-    return rev.monthly_trends(_t(spark, raw_dir).valid_orders)
+    return rev.monthly_trends(_t(spark, raw_dir).sales())
 
 
 def revenue_mom_calendar(spark, raw_dir):
-    return rev.revenue_mom_calendar(rev.monthly_trends(_t(spark, raw_dir).valid_orders))
+    return rev.revenue_mom_calendar(rev.monthly_trends(_t(spark, raw_dir).sales()))
 
 
 def revenue_yoy(spark, raw_dir):
-    return rev.revenue_yoy(rev.monthly_trends(_t(spark, raw_dir).valid_orders))
+    return rev.revenue_yoy(rev.monthly_trends(_t(spark, raw_dir).sales()))
 
 
 # -- customers -----------------------------------------------------------------------------
 def repeat_purchase_rate(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return cust.repeat_purchase_rate(t.valid_orders, t.customers)
+    return cust.repeat_purchase_rate(t.sales(), t.customers)
 
 
 def customer_revenue_stats(spark, raw_dir):
-    return cust.customer_revenue_stats(_t(spark, raw_dir).valid_orders)
+    return cust.customer_revenue_stats(_t(spark, raw_dir).sales())
 
 
 def top_customers(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return cust.top_customers(t.valid_orders, t.customers)
+    return cust.top_customers(t.sales(), t.customers)
 
 
 def customer_revenue_buckets(spark, raw_dir):
-    return cust.customer_revenue_buckets(_t(spark, raw_dir).valid_orders)
+    return cust.customer_revenue_buckets(_t(spark, raw_dir).sales())
 
 
 def new_vs_returning_by_month(spark, raw_dir):
-    return cust.new_vs_returning_by_month(_t(spark, raw_dir).valid_orders)
+    return cust.new_vs_returning_by_month(_t(spark, raw_dir).sales())
 
 
 def new_vs_returning_by_order(spark, raw_dir):
-    return cust.new_vs_returning_by_order(_t(spark, raw_dir).valid_orders)
+    return cust.new_vs_returning_by_order(_t(spark, raw_dir).sales("is_first_order"))
 
 
 def declining_customers(spark, raw_dir):
-    return cust.declining_customers(_t(spark, raw_dir).valid_orders)
+    return cust.declining_customers(_t(spark, raw_dir).sales())
 
 
 def top_customers_per_state(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return cust.top_customers_per_state(t.valid_orders, t.customers)
+    return cust.top_customers_per_state(t.sales("state"), t.customers)
 
 
 def order_count_distribution(spark, raw_dir):
@@ -375,7 +375,7 @@ def repeat_vs_onetime(spark, raw_dir):
 
 
 def state_revenue(spark, raw_dir):
-    return cust.state_revenue(_t(spark, raw_dir).valid_orders)
+    return cust.state_revenue(_t(spark, raw_dir).sales("state"))
 
 
 def customers_by_state(spark, raw_dir):
@@ -431,7 +431,7 @@ def top_product_per_category(spark, raw_dir):
 
 def category_cancellation_rate(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return prod.category_cancellation_rate(t.order_items_enriched, t.orders_enriched)
+    return prod.category_cancellation_rate(t.order_items_enriched, t.orders_with())
 
 
 # -- payments, shipping, reviews -----------------------------------------------------------
@@ -453,7 +453,7 @@ def late_delivery_rate(spark, raw_dir):
 
 def delivery_days_spread(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return ops.delivery_days_spread(t.shipping, t.orders_enriched)
+    return ops.delivery_days_spread(t.shipping, t.orders_with("delivery_days"))
 
 
 def rating_by_category(spark, raw_dir):
@@ -463,7 +463,7 @@ def rating_by_category(spark, raw_dir):
 
 def rating_by_delivery_time(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return ops.rating_by_delivery_time(t.reviews, t.orders_enriched)
+    return ops.rating_by_delivery_time(t.reviews, t.orders_with("delivery_days"))
 
 
 def rating_distribution(spark, raw_dir):
@@ -472,24 +472,24 @@ def rating_distribution(spark, raw_dir):
 
 def shipping_performance(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return ops.shipping_performance(t.shipping, t.orders_enriched)
+    return ops.shipping_performance(t.shipping, t.orders_with("delivery_days"))
 
 
 def payment_method_performance(spark, raw_dir):
-    return ops.payment_method_performance(_t(spark, raw_dir).orders_enriched)
+    return ops.payment_method_performance(_t(spark, raw_dir).orders_with("payment_method", "revenue"))
 
 
 def payment_status_breakdown(spark, raw_dir):
-    return ops.payment_status_breakdown(_t(spark, raw_dir).orders_enriched)
+    return ops.payment_status_breakdown(_t(spark, raw_dir).orders_with("payment_method", "payment_status"))
 
 
 def payment_mix(spark, raw_dir):
-    return ops.payment_mix(_t(spark, raw_dir).orders_enriched)
+    return ops.payment_mix(_t(spark, raw_dir).orders_with("payment_method"))
 
 
 # -- dashboard -----------------------------------------------------------------------------
 def kpi_summary(spark, raw_dir):
-    return dash.kpi_summary(_t(spark, raw_dir).valid_orders)
+    return dash.kpi_summary(_t(spark, raw_dir).sales())
 
 
 def category_performance(spark, raw_dir):
@@ -502,12 +502,12 @@ def product_performance(spark, raw_dir):
 
 
 def geographic_performance(spark, raw_dir):
-    return dash.geographic_performance(_t(spark, raw_dir).valid_orders)
+    return dash.geographic_performance(_t(spark, raw_dir).sales("city", "state"))
 
 
 def kpi_measures(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return dash.kpi_measures(t.valid_orders, t.rfm_segments)
+    return dash.kpi_measures(t.sales(), t.rfm_segments)
 
 
 def pricing_review_flag(spark, raw_dir):
@@ -516,7 +516,7 @@ def pricing_review_flag(spark, raw_dir):
 
 def average_delivery_days(spark, raw_dir):
     t = _t(spark, raw_dir)
-    return dash.average_delivery_days(ops.shipping_performance(t.shipping, t.orders_enriched))
+    return dash.average_delivery_days(ops.shipping_performance(t.shipping, t.orders_with("delivery_days")))
 
 
 def sliced_report(spark, raw_dir):

@@ -7,6 +7,8 @@ keeps one partitioning for them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,29 +120,47 @@ def order_sequence(orders: DataFrame) -> DataFrame:
             .drop("_before", "_in_day"))
 
 
-def orders_enriched(orders: DataFrame, lines: DataFrame, customers: DataFrame,
-                    payments: DataFrame, shipping: DataFrame) -> DataFrame:
-    """One wide row per cleaned order."""
-    sequenced = order_sequence(orders)
-    geo = customer_dimension(customers).select("customer_id", "city", "state")
-    totals = order_rollup(lines)
-    pay = first_per_key(payments.select("order_id", "payment_id", "payment_method", "payment_status"),
-                        ["order_id"], "payment_id").drop("payment_id")
-    ship = shipping.select("order_id", "shipping_method", "shipping_cost")
-    joined = (sequenced.join(geo, "customer_id", "left")
-              .join(totals, "order_id", "left")
-              .join(pay, "order_id", "left")
-              .join(ship, "order_id", "left"))
-    zero = F.lit(0).cast(MONEY)
-    return (joined
-            .withColumns({c: F.coalesce(F.col(c), zero).cast(MONEY)
-                          for c in ("revenue", "cost", "profit", "discount_amount")})
-            .withColumn("item_count", F.coalesce("item_count", F.lit(0)).cast("bigint"))
-            .withColumn("distinct_products", F.coalesce("distinct_products", F.lit(0)).cast("bigint"))
-            .withColumn("profit_margin", margin(F.col("profit"), F.col("revenue")))
+#: Columns of enriched orders that need a join or a window, by what they come from.
+ORDER_PARTS = {
+    "sequence": ("customer_order_count", "customer_order_seq", "is_repeat_customer", "is_first_order"),
+    "lines": ("revenue", "cost", "profit", "discount_amount", "item_count", "distinct_products", "profit_margin"),
+    "customers": ("city", "state"),
+    "payments": ("payment_method", "payment_status"),
+    "shipping": ("shipping_method", "shipping_cost"),
+}
+
+
+def orders_enriched(orders: DataFrame, lines: DataFrame, customers: DataFrame, payments: DataFrame, shipping: DataFrame,
+                    columns: Collection[str] = ORDERS_ENRICHED_COLUMNS, history: DataFrame | None = None) -> DataFrame:
+    """One row per cleaned order with ``columns``, in the order of ``ORDERS_ENRICHED_COLUMNS``.
+
+    Only the tables that the columns come from are joined, so a monthly revenue report
+    reads neither payments nor shipments. ``history`` are the orders that a customer's
+    order sequence counts, where ``orders`` are only some of them.
+    """
+    if unknown := set(columns) - set(ORDERS_ENRICHED_COLUMNS):
+        raise ValueError(f"enriched orders have no {', '.join(sorted(unknown))}")
+    needs = {part for part, made in ORDER_PARTS.items() if set(made) & set(columns)}
+    found = orders
+    if "sequence" in needs:
+        found = order_sequence(orders) if history is None else orders.join(
+            order_sequence(history.select("order_id", "customer_id", "order_date")).drop("customer_id", "order_date"), "order_id")
+    if "customers" in needs:
+        found = found.join(customer_dimension(customers).select("customer_id", "city", "state"), "customer_id", "left")
+    if "lines" in needs:
+        zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in ORDER_PARTS["lines"][:-1]}
+        found = found.join(order_rollup(lines), "order_id", "left").withColumns(
+            {c: v.cast("bigint" if c in ("item_count", "distinct_products") else MONEY) for c, v in zero.items()})
+        found = found.withColumn("profit_margin", margin(F.col("profit"), F.col("revenue")))
+    if "payments" in needs:
+        found = found.join(first_per_key(payments.select("order_id", "payment_id", "payment_method", "payment_status"),
+                                         ["order_id"], "payment_id").drop("payment_id"), "order_id", "left")
+    if "shipping" in needs:
+        found = found.join(shipping.select("order_id", "shipping_method", "shipping_cost"), "order_id", "left")
+    return (found
             .withColumns(order_calendar(F.col("order_date")))
             .withColumn("delivery_days", days_between("delivery_date", "order_date"))
-            .select(*ORDERS_ENRICHED_COLUMNS))
+            .select(*(c for c in ORDERS_ENRICHED_COLUMNS if c in columns)))
 
 
 def valid_orders(orders_enriched_df: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """The layered tables of one shop, built lazily from its raw exports.
 
-``ShopTables`` is what report jobs start from: ask for ``orders_enriched``
-and it cleans and enriches on demand, each layer built once per object.
-The enriched orders, the RFM segments and the lifetime values are written once
-to the shared work area when first built, because most reports read them from
-several branches of one plan. Enriched lines stay a plan, so a report on
-products reads only the columns it needs.
+``ShopTables`` is what report jobs start from: it cleans and enriches on
+demand. Layers are plans, not tables: a report names the order columns it needs
+(``orders_with``, ``sales``), and only their tables are read and joined. The
+exact ranks behind segments and value tiers are all that a report writes.
 Layers that a run has already written can be handed in via ``stored`` so
 later stages read them instead of recomputing.
 """
@@ -17,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import cleaning, features
-from shoplens.sources import load_raw, materialize
+from shoplens.sources import load_raw
 
 
 class ShopTables:
@@ -26,6 +24,8 @@ class ShopTables:
         self.spark = spark
         self.raw = raw
         self.stored = dict(stored or {})
+        #: Orders that a customer's order sequence counts, if not just those of ``orders``.
+        self.history: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> ShopTables:
@@ -80,13 +80,22 @@ class ShopTables:
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return self._get("orders_enriched", lambda: materialize(features.orders_enriched(
-            self.orders, self.order_items_enriched, self.customers, self.payments, self.shipping), "orders-enriched"))
+        return self.orders_with(*features.ORDERS_ENRICHED_COLUMNS)
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        """Ids, date and status of all orders with further ``columns`` of the enriched orders."""
+        columns = ("order_id", "customer_id", "order_date", "order_status", *columns)
+        return self._get("orders_enriched", lambda: features.orders_enriched(
+            self.orders, self.order_items_enriched, self.customers, self.payments, self.shipping, columns, self.history))
 
     @cached_property
     def customer_features(self) -> DataFrame:
-        return self._get("customer_features",
-                         lambda: features.customer_features(self.orders_enriched, self.customers))
+        return self._get("customer_features", lambda: features.customer_features(
+            self.orders_with("revenue", "profit", "delivery_days"), self.customers))
+
+    def sales(self, *columns: str) -> DataFrame:
+        """Valid orders with revenue, profit and month, and further ``columns`` of the enriched orders."""
+        return features.valid_orders(self.orders_with("revenue", "profit", "year_month", *columns))
 
     @property
     def valid_orders(self) -> DataFrame:
@@ -101,24 +110,25 @@ class ShopTables:
     @cached_property
     def rfm_segments(self) -> DataFrame:
         from shoplens.plans import rfm
-        return self._get("rfm_segments", lambda: materialize(
-            rfm.rfm_segments(self.orders_enriched, self.customers), "rfm-segments"))
+        return self._get("rfm_segments", lambda: rfm.rfm_segments(self.orders_with("revenue"), self.customers))
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
         from shoplens.plans import clv
-        return self._get("customer_ltv", lambda: materialize(clv.customer_ltv(self.customer_features), "customer-ltv"))
+        return self._get("customer_ltv", lambda: clv.customer_ltv(self.customer_features))
 
 
 class SlicedTables(ShopTables):
-    """Tables cut to a slice, given as ``stored`` layers.
+    """Tables cut to a slice, given as cleaned ``stored`` layers.
 
-    Customers keep the segment and lifetime value that they have in ``whole``.
+    Order totals follow from the lines left. Customers keep the segment, the lifetime
+    value and the order sequence that they have in ``whole``.
     """
 
     def __init__(self, whole: ShopTables, stored: dict[str, DataFrame]):
         super().__init__(whole.spark, whole.raw, stored)
         self.whole = whole
+        self.history = whole.orders
 
     @cached_property
     def rfm_segments(self) -> DataFrame:
