@@ -13,6 +13,8 @@ All of it is column expressions, so a scan needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,28 +44,69 @@ JOINED_LIMIT = 4.0
 ALLOWED = r"^[+/_=-]*([0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[+/_=-]*$|sha(1|256|384|512)-)"
 
 SPAN = "struct<start:int,kind:int,stop:int>"
+TOKEN_SPAN = "struct<start:int,kind:int,stop:int,token:string>"
+
+
+def scanned(items: Column, first: Column, advance: Callable[[Column, Column], Column],
+            emit: Callable[[Column, Column], Column], portion: int = 256) -> Column:
+    """What ``emit`` makes of each item, null for nothing, with a state that ``advance`` carries along.
+
+    Every step copies the results so far, so they are gathered in portions.
+    """
+    def one(acc: Column, item: Column) -> Column:
+        return F.struct(advance(acc["state"], item).alias("state"), F.concat(acc["out"], F.array(emit(acc["state"], item))).alias("out"))
+
+    def all_of(items: Column) -> Column:
+        none = F.transform(F.slice(items, 1, 0), lambda item: emit(first, item))  # gives the type
+        part = lambda acc, at: F.aggregate(F.slice(items, at + 1, portion), F.struct(acc["state"].alias("state"), none.alias("out")), one)
+        add = lambda acc, at: let(part(acc, at), lambda done: F.struct(
+            done["state"].alias("state"), F.concat(acc["out"], F.array(F.filter(done["out"], lambda x: x.isNotNull()))).alias("out")))
+        return F.aggregate(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(portion)),
+                           F.struct(first.alias("state"), F.array(none).alias("out")), add, lambda acc: F.flatten(acc["out"]))
+
+    return let(items, all_of)
 
 
-def pattern_spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 1) -> Column:
+def pattern_spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 1, with_token: bool = False) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` has ``least`` characters.
 
     Positions are code points. They follow from the lengths of the matches and
-    of the pieces between them.
+    of the pieces between them. ``with_token`` adds the match itself.
     """
-    none = F.array().cast(f"array<{SPAN}>")
     parts = F.arrays_zip(F.split(text, pattern, -1),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
+    size = lambda part, name: F.coalesce(F.length(part[name]), F.lit(0))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["0"])
-        stop = start + F.coalesce(F.length(part["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"))
-        return F.struct(stop.alias("at"), F.when(
-            F.length(part["2"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def span(at: Column, part: Column) -> Column:
+        start = at + size(part, "0")
+        fields = [start.alias("start"), F.lit(kind).alias("kind"), (start + size(part, "1")).alias("stop")]
+        return F.when(F.length(part["2"]) >= least, F.struct(*fields, *([part["1"].alias("token")] if with_token else [])))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = scanned(parts, F.lit(0), lambda at, part: at + size(part, "0") + size(part, "1"), span)
+    kind_ = f"array<{TOKEN_SPAN if with_token else SPAN}>"
+    return F.when(text.rlike(pattern), found.cast(kind_)).otherwise(F.array().cast(kind_))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """``spans`` that overlap none of the ``others``, from a sweep in each direction."""
+    def sweep(spans: Column, forward: bool) -> Column:
+        place = lambda s: s["start"] if forward else -s["start"]
+        mark = lambda own: lambda s: F.struct(place(s).alias("at"), F.lit(own).alias("own"), s.alias("span"))
+        items = F.array_sort(F.concat(F.transform(others, mark(0)), F.transform(spans, mark(1))))
+        edge = lambda edge, i: F.when(i["own"] == 1, edge).otherwise(
+            F.greatest(edge, i["span"]["stop"]) if forward else i["span"]["start"])
+        free = lambda edge, i: i["span"]["start"] >= edge if forward else i["span"]["stop"] <= edge
+        return scanned(items, F.lit(-1 if forward else (1 << 31) - 1), edge, lambda e, i: F.when((i["own"] == 1) & free(e, i), i["span"]))
+
+    return sweep(sweep(spans, True), False)
+
+
+def outermost(spans: Column) -> Column:
+    """``spans`` by start without those inside another one, and equal ones once."""
+    items = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["stop"]).alias("back"), s.alias("span"))))
+    return scanned(items, F.lit(-1), lambda reach, i: F.greatest(reach, i["span"]["stop"]),
+                   lambda reach, i: F.when(i["span"]["stop"] > reach, i["span"]))
 
 
 def _weight(count: Column) -> Column:
@@ -107,24 +150,21 @@ def entropy_spans(text: Column, known: Column) -> Column:
     """Spans of random-looking strings outside the ``known`` spans and the allow list."""
     kind = KINDS.index("entropy")
 
-    token = lambda span: F.substring(text, span["start"] + 1, span["stop"] - span["start"])
-    apart = lambda spans, others: F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["stop"]) & (s["start"] < o["stop"])))
-
     def judged(span: Column) -> Column:
-        worth = token(span).rlike("[0-9]") & token(span).rlike("[A-Za-z]")
+        worth = span["token"].rlike("[0-9]") & span["token"].rlike("[A-Za-z]")
         nothing = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last"))
-        return let(F.when(worth, random_part(token(span))).otherwise(nothing), lambda part: F.struct(
-            (span["start"] + part["first"]).alias("start"), F.lit(kind).alias("kind"),
-            F.when(part["first"] < 0, F.lit(-1)).otherwise(span["start"] + part["last"]).alias("stop")))
+        return let(F.when(worth, random_part(span["token"])).otherwise(nothing), lambda part: F.when(part["first"] >= 0, F.struct(
+            (span["start"] + part["first"]).alias("start"), F.lit(kind).alias("kind"), (span["start"] + part["last"]).alias("stop"))))
 
     def random_spans(runs: Column) -> Column:
-        public = F.filter(runs, lambda s: token(s).rlike(ALLOWED))
-        every = F.array_distinct(F.concat(runs, pattern_spans(text, PIECE, kind)))
-        found = F.filter(F.transform(apart(every, F.concat(known, public)), judged), lambda s: s["stop"] >= 0)
-        return let(found, lambda all_: F.filter(all_, lambda s: ~F.exists(  # a string inside another one's span adds nothing
-            all_, lambda o: (o["start"] <= s["start"]) & (s["stop"] <= o["stop"]) & (o != s))))
-
-    runs = pattern_spans(text, CANDIDATE, kind, least=WINDOW)
+        public = F.filter(runs, lambda s: s["token"].rlike(ALLOWED))
+        others = F.concat(F.transform(known, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"),
+                                                                F.lit("").alias("token"))), public)
+        pieces = pattern_spans(text, PIECE, kind, with_token=True)
+        return let(others, lambda others: outermost(F.filter(F.transform(
+            apart(F.concat(runs, pieces), others), judged), lambda s: s.isNotNull())))
+
+    runs = pattern_spans(text, CANDIDATE, kind, least=WINDOW, with_token=True)
     return F.when(text.rlike(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), let(runs, random_spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
