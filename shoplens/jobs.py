@@ -24,7 +24,7 @@ from shoplens.plans.reports import products as prod
 from shoplens.plans.reports import revenue as rev
 from shoplens.plans.tables import ShopTables
 from shoplens.session import scratch_path, stable_path
-from shoplens.sources import load_raw
+from shoplens.sources import load_raw, store_tables, stored_tables
 from shoplens.streaming import refresh_orders
 
 
@@ -55,6 +55,15 @@ def publish_dashboard(spark, raw_dir):
     return pipeline.publish_dashboard(spark, raw_dir, _out(spark, raw_dir, "publish_dashboard"))
 
 
+def persistent_catalog(spark, raw_dir):
+    """Store the eight analysis tables in the catalog's ``shoplens`` database, for any later session."""
+    t = _t(spark, raw_dir)
+    tables = {"customers": t.customers, "products": t.products, "orders": t.orders_enriched, "order_items": t.order_items_enriched,
+              "payments": t.payments, "shipping": t.shipping, "reviews": t.reviews, "rfm_segments": t.rfm_segments}
+    store_tables(spark, tables, "shoplens")
+    return stored_tables(spark, list(tables), "shoplens")
+
+
 def incremental_order_refresh(spark, raw_dir):
     raw = load_raw(spark, raw_dir)
     from shoplens.plans.cleaning import clean_customers

@@ -1,10 +1,10 @@
 """The batch pipeline: clean, enrich, segment, value and publish.
 
-Each stage reads the layers the previous stage wrote, writes its own layers
-once (overwriting the last run) and then records a completion marker. A run
-stops at the first failing stage and leaves earlier layers intact; running
-again with the same ``run_id`` restarts from the first unfinished stage,
-while a new ``run_id`` refreshes everything.
+Each stage reads the layers the previous stage wrote and writes its own to new
+folders; one entry in the store's log then switches to all of them at once. A run
+stops at the first failing stage and leaves every earlier layer readable. The next
+run takes up a stopped one at its first unfinished stage; after a finished one it
+refreshes everything.
 """
 
 from __future__ import annotations
@@ -12,10 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +22,8 @@ from shoplens.plans.clv import customer_ltv
 from shoplens.plans.reports import dashboard, operations, revenue
 from shoplens.plans.rfm import rfm_segment_summary, rfm_segments
 from shoplens.plans.tables import ShopTables
-from shoplens.sources import export_csv, load_raw, read_layer, register_catalog, write_layer
+from shoplens.sources import LayerStore, export_csv, load_raw, register_catalog
+from shoplens.sources.layers import DONE
 
 # Independent writes run as concurrent jobs; small stages then overlap.
 WRITE_CONCURRENCY = 4
@@ -57,30 +55,18 @@ CATALOG = {
 }
 
 
-@dataclass(frozen=True)
-class PipelinePaths:
-    root: str
-
-    def layer(self, name: str) -> str:
-        return f"{self.root}/layers/{name}"
-
-    def extract(self, name: str) -> str:
-        return f"{self.root}/dashboard/{name}"
-
-    def marker(self, stage: str) -> str:
-        return f"{self.root}/_stages/{stage}"
-
-
 class Pipeline:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], out_dir: str):
         self.spark = spark
         self.raw = raw
-        self.paths = PipelinePaths(out_dir.rstrip("/"))
+        self.store = LayerStore(spark, out_dir)
+        #: Folders of the stage under way; later steps of the stage read them already.
+        self.staged: dict[str, str] = {}
 
     # -- layer helpers -------------------------------------------------------------------
     def _write(self, name: str, df: DataFrame, partition_by=()) -> DataFrame:
-        write_layer(df, self.paths.layer(name), partition_by)
-        return read_layer(self.spark, self.paths.layer(name))
+        self.staged[name] = self.store.write(name, df, partition_by)
+        return self.spark.read.parquet(self.staged[name])
 
     def _write_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent layers as concurrent Spark jobs, so small stages overlap."""
@@ -88,11 +74,9 @@ class Pipeline:
             done = {name: pool.submit(self._write, name, df) for name, df in frames.items()}
             return {name: f.result() for name, f in done.items()}
 
-    def _read(self, name: str) -> DataFrame:
-        return read_layer(self.spark, self.paths.layer(name))
-
     def stored(self, names) -> dict[str, DataFrame]:
-        return {n: self._read(n) for n in names}
+        paths = self.store.current() | self.staged
+        return {n: self.spark.read.parquet(paths[n]) for n in names}
 
     def tables(self, names) -> ShopTables:
         return ShopTables(self.spark, self.raw, self.stored(names))
@@ -135,45 +119,42 @@ class Pipeline:
     def publish(self) -> None:
         t = self.tables([*CLEAN_LAYERS.values(), *FEATURE_LAYERS, "rfm_segments", "customer_ltv"])
         with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
-            jobs = [pool.submit(export_csv, build(t), self.paths.extract(name), single_file)
+            paths = {extract_name(name): self.store.new_path(extract_name(name)) for name in EXTRACTS}
+            jobs = [pool.submit(export_csv, build(t), paths[extract_name(name)], single_file)
                     for name, (build, single_file) in EXTRACTS.items()]
             for job in jobs:
                 job.result()
+        self.staged |= paths
         self.register()
 
     def register(self) -> list[str]:
         """Expose the eight catalog tables to ``spark.sql``."""
-        return register_catalog(self.spark, {view: self._read(layer) for view, layer in CATALOG.items()})
-
-    # -- markers and runs ----------------------------------------------------------------
-    def _marker_run(self, stage: str) -> str | None:
-        try:
-            rows = self.spark.read.json(self.paths.marker(stage)).collect()
-        except AnalysisException:
-            return None
-        return rows[0]["run_id"] if rows else None
-
-    def _mark(self, stage: str, run_id: str) -> None:
-        stamp = datetime.now(timezone.utc).isoformat()
-        (self.spark.createDataFrame([(stage, run_id, stamp)], "stage string, run_id string, finished_at string")
-         .coalesce(1).write.mode("overwrite").json(self.paths.marker(stage)))
+        layers = self.stored(CATALOG.values())
+        return register_catalog(self.spark, {view: layers[layer] for view, layer in CATALOG.items()})
 
+    # -- runs ----------------------------------------------------------------------------
     def run(self, run_id: str | None = None, until: str = STAGES[-1]) -> str:
-        """Run the stages in order up to ``until``; skip those this ``run_id`` already finished."""
-        run_id = run_id or uuid.uuid4().hex
+        """Run the stages in order up to ``until``; skip those the run has already finished.
+
+        Without a ``run_id`` a run that stopped before its end is taken up again.
+        """
+        run_id = run_id or self.store.open_run() or uuid.uuid4().hex
+        finished = self.store.finished(run_id)
         for stage in STAGES[: STAGES.index(until) + 1]:
-            if self._marker_run(stage) == run_id:
-                continue
-            getattr(self, stage)()
-            self._mark(stage, run_id)
+            if stage not in finished:
+                self.staged = {}
+                getattr(self, stage)()
+                self.store.finish(run_id, stage, self.staged)
+        if DONE not in finished:
+            self.store.finish(run_id, DONE, {})
         return run_id
 
     # -- reports on what was written ----------------------------------------------------
     def cleaning_summary(self) -> DataFrame:
-        frames = []
+        frames, layers = [], self.stored(CLEAN_LAYERS.values())
         for name in cleaning.CLEAN_ORDER:
             raw = self.raw[cleaning.RAW_NAME.get(name, name)].agg(F.count("*").alias("raw_rows"))
-            clean = self._read(CLEAN_LAYERS[name]).agg(F.count("*").alias("clean_rows"))
+            clean = layers[CLEAN_LAYERS[name]].agg(F.count("*").alias("clean_rows"))
             frames.append(with_scalars(raw, clean).select(
                 F.lit(name).alias("table_name"), "raw_rows", "clean_rows",
                 (F.col("raw_rows") - F.col("clean_rows")).alias("rows_removed")))
@@ -194,15 +175,20 @@ class Pipeline:
             return {name: f.result() for name, f in futures.items()}
 
     def extract_counts(self) -> DataFrame:
-        counts = self._counts({name: ("csv", self.paths.extract(name)) for name in EXTRACTS})
+        paths = self.store.current()
+        counts = self._counts({name: ("csv", paths[extract_name(name)]) for name in EXTRACTS})
         return self.spark.createDataFrame(list(counts.items()), "extract_name string, rows bigint")
 
     def table_counts(self) -> DataFrame:
-        layers = [*CLEAN_LAYERS.values(), *FEATURE_LAYERS, "rfm_segments", "rfm_segment_summary"]
-        paths = {n: ("parquet", self.paths.layer(n)) for n in layers}
-        paths.update({n: ("csv", self.paths.extract(n)) for n in EXTRACTS if n not in paths})
-        counts = self._counts(paths)
-        return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+        paths = self.store.current()
+        found = {n: ("parquet", paths[n]) for n in [*CLEAN_LAYERS.values(), *FEATURE_LAYERS, "rfm_segments", "rfm_segment_summary"]}
+        found |= {n: ("csv", paths[extract_name(n)]) for n in EXTRACTS if n not in found}
+        return self.spark.createDataFrame(list(self._counts(found).items()), "table_name string, row_count bigint")
+
+
+def extract_name(name: str) -> str:
+    """An extract's name in the store, where a layer may have the same one."""
+    return f"dashboard_{name}"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -215,15 +201,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def clean_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Cleaning stage; returns rows before and after per table."""
     p = Pipeline(spark, load_raw(spark, raw_dir), out_dir)
-    p.clean()
+    p.run(until="clean")
     return p.cleaning_summary()
 
 
 def build_features(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Cleaning and enrichment stages; returns the headline figures."""
     p = Pipeline(spark, load_raw(spark, raw_dir), out_dir)
-    p.clean()
-    p.features()
+    p.run(until="features")
     return p.feature_summary()
 
 

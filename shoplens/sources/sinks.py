@@ -1,24 +1,12 @@
-"""Layer tables, dashboard extracts and the SQL catalog."""
+"""Dashboard extracts, views for ad hoc SQL and intermediate tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite one layer table as Parquet."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace a dashboard extract with a headed CSV.
 

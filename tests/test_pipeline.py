@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import pipeline
 from shoplens.plans.tables import ShopTables
-from shoplens.sources import load_raw
+from shoplens.sources import LayerStore, load_raw, store_tables, stored_tables
 from shoplens.streaming import OrderRefresh
 
 
@@ -22,9 +22,9 @@ def test_full_refresh_counts_and_rerun(spark, sf0001, out_dir):
     assert counts["order_items_enriched"] == shop.order_items_enriched.count()
     assert counts["customer_lifetime_value"] == shop.customer_ltv.count()
     assert len(counts) == 24
-    first = _rows(spark.read.parquet(f"{out_dir}/layers/rfm_segments"))
+    first = _rows(LayerStore(spark, out_dir).read("rfm_segments"))
     pipeline.full_refresh(spark, sf0001, out_dir)
-    assert _rows(spark.read.parquet(f"{out_dir}/layers/rfm_segments")) == first
+    assert _rows(LayerStore(spark, out_dir).read("rfm_segments")) == first
     assert spark.sql("select count(*) from orders").first()[0] == counts["orders_enriched"]
 
 
@@ -39,17 +39,40 @@ def test_restart_resumes_after_failed_stage(spark, sf0001, out_dir, monkeypatch)
 
     monkeypatch.setattr(pipeline.Pipeline, "segments", failing)
     with pytest.raises(RuntimeError):
-        p.run("run-1")
-    assert p._marker_run("features") == "run-1" and p._marker_run("segments") is None
-    assert spark.read.parquet(f"{out_dir}/layers/orders_enriched").count() > 0
+        p.run()
+    store = LayerStore(spark, out_dir)
+    assert store.finished(store.open_run()) == {"clean", "features"}
+    assert store.read("orders_enriched").count() > 0
 
     ran = []
     for stage in pipeline.STAGES:
         monkeypatch.setattr(pipeline.Pipeline, stage,
                             (lambda orig, name: lambda self: (ran.append(name), orig(self))[1])(
                                 original if stage == "segments" else getattr(pipeline.Pipeline, stage), stage))
-    p.run("run-1")
+    p.run()
     assert ran == ["segments", "lifetime_value", "publish"]
+    assert store.open_run() is None
+
+
+def test_failed_writes_leave_the_last_tables(spark, out_dir):
+    store = LayerStore(spark, out_dir)
+    numbers = lambda n: spark.range(n).toDF("n")
+    store.finish("a", "first", {name: store.write(name, numbers(3)) for name in ("x", "y")})
+    store.write("x", numbers(5))  # its stage never finishes
+    with pytest.raises(Exception, match="made to fail"):
+        store.write("y", numbers(5).select(F.raise_error(F.lit("made to fail"))))
+    assert (store.read("x").count(), store.read("y").count(), store.replaced()) == (3, 3, [])
+    old = store.current()["x"]
+    store.finish("b", "first", {"x": store.write("x", numbers(7))})
+    assert (store.read("x").count(), store.read("y").count(), store.replaced()) == (7, 3, [old])
+
+
+def test_stored_tables_are_replaced_and_found_by_new_sessions(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_tables")
+    store_tables(spark, {"other": spark.range(1)}, "kept_tables")
+    for n in (4, 2):
+        store_tables(spark, {"numbers": spark.range(n).withColumn("twice", F.col("id") * 2)}, "kept_tables")
+        assert [tuple(r) for r in stored_tables(spark, ["numbers", "other"], "kept_tables").collect()] == [("numbers", n, 2), ("other", 1, 1)]
 
 
 def test_incremental_refresh_equals_full_clean(spark, sf0001, out_dir):
