@@ -23,7 +23,7 @@ from shoplens.plans.reports import operations as ops
 from shoplens.plans.reports import products as prod
 from shoplens.plans.reports import revenue as rev
 from shoplens.plans.tables import ShopTables
-from shoplens.session import scratch_path, stable_path
+from shoplens.session import stable_path
 from shoplens.sources import load_raw, store_tables, stored_tables
 from shoplens.streaming import refresh_orders
 
@@ -68,7 +68,7 @@ def incremental_order_refresh(spark, raw_dir):
     raw = load_raw(spark, raw_dir)
     from shoplens.plans.cleaning import clean_customers
     customers = clean_customers(raw["customers"]).table
-    return refresh_orders(spark, raw["shop_orders"], customers, scratch_path(spark, "order-refresh"))
+    return refresh_orders(spark, raw["shop_orders"], customers, _out(spark, raw_dir, "order-refresh"))
 
 
 # -- cleaning ------------------------------------------------------------------------------

@@ -37,9 +37,18 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "shipp
                  "delivery_date", "payment_id")
 
 
+#: Batch of rows without a load time; it comes before all months.
+UNDATED = "0000-00"
+
+
 def batch_key(loaded_at) -> F.Column:
     """The refresh batch of a raw row: the month it was loaded in."""
-    return F.date_format(loaded_at, "yyyy-MM")
+    return F.coalesce(F.date_format(loaded_at, "yyyy-MM"), F.lit(UNDATED))
+
+
+def fingerprint(rows: DataFrame) -> F.Column:
+    """A checksum of a batch that changes with its rows but not with their order."""
+    return F.sum(F.pmod(F.xxhash64(*sorted(rows.columns)), F.lit(1 << 20)) + 1)
 
 
 class OrderRefresh:
@@ -68,10 +77,10 @@ class OrderRefresh:
         return self.spark.read.option("basePath", f"{self.root}/segments").parquet(*paths)
 
     def merged_rows(self) -> dict[str, int]:
-        """How many raw rows each committed batch held when it was last merged."""
+        """Fingerprint of each committed batch when it was last merged."""
         try:
-            log = self.spark.read.schema("batch string, committed_at string, n_rows bigint").json(self._commits_path())
-            return {r["batch"]: r["n"] for r in log.groupBy("batch").agg(F.max_by("n_rows", "committed_at").alias("n")).collect()}
+            log = self.spark.read.schema("batch string, committed_at string, rows_sum bigint").json(self._commits_path())
+            return {r["batch"]: r["n"] for r in log.groupBy("batch").agg(F.max_by("rows_sum", "committed_at").alias("n")).collect()}
         except AnalysisException:
             return {}
 
@@ -87,20 +96,20 @@ class OrderRefresh:
             cleaned = cleaned.join(beaten.select("order_id"), "order_id", "left_anti")
         cleaned.write.mode("overwrite").parquet(self._segment(batch))
         stamp = datetime.now(timezone.utc).isoformat()
-        (self.spark.createDataFrame([(batch, stamp, rows.count())], "batch string, committed_at string, n_rows bigint")
+        (self.spark.createDataFrame([(batch, stamp, rows.agg(fingerprint(rows)).first()[0])], "batch string, committed_at string, rows_sum bigint")
          .write.mode("append").json(self._commits_path()))
 
     def run(self, raw_orders: DataFrame, stop_after: int | None = None) -> list[str]:
         """Merge every batch with rows not yet merged, oldest first; returns the batches merged.
 
-        A month that has gained rows since it was committed is merged anew.
+        A month whose rows have changed since it was committed is merged anew.
 
         Only the list of load months is collected (bounded by the calendar).
         """
-        loaded = raw_orders.groupBy(batch_key(F.col("loaded_at")).alias("b")).agg(F.count("*").alias("n")).collect()
+        loaded = raw_orders.groupBy(batch_key(F.col("loaded_at")).alias("b")).agg(fingerprint(raw_orders).alias("n")).collect()
         done = self.merged_rows()
         merged = []
-        for b, n in sorted((r["b"], r["n"]) for r in loaded if r["b"] is not None):
+        for b, n in sorted((r["b"], r["n"]) for r in loaded):
             if done.get(b) == n:
                 continue
             if stop_after is not None and len(merged) >= stop_after:

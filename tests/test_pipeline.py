@@ -94,7 +94,7 @@ def test_incremental_refresh_equals_full_clean(spark, sf0001, out_dir):
 def test_rows_loaded_later_in_a_merged_month_are_merged(spark, out_dir):
     law = ("order_id bigint, customer_id bigint, order_date string, order_status string, shipping_date string, "
            "delivery_date string, payment_id bigint, ingest_seq bigint, loaded_at timestamp")
-    row = lambda i, day: (i, 1, "2024-01-02", "Delivered", None, None, i, i, datetime(2024, 1, day))
+    row = lambda i, day: (i, 1, "2024-01-02", "Delivered", None, None, i, i, day and datetime(2024, 1, day))
     refresh = OrderRefresh(spark, f"{out_dir}/late-rows")
     customers = spark.createDataFrame([(1,)], "customer_id bigint")
     first, later = [row(1, 10)], [row(1, 10), row(2, 25)]
@@ -102,3 +102,5 @@ def test_rows_loaded_later_in_a_merged_month_are_merged(spark, out_dir):
     assert refresh.run(spark.createDataFrame(later, law)) == ["2024-01"]
     assert refresh.run(spark.createDataFrame(later, law)) == []
     assert sorted(r.order_id for r in refresh.table(customers).collect()) == [1, 2]
+    assert refresh.run(spark.createDataFrame([*later, row(3, None)], law)) == ["0000-00"]
+    assert sorted(r.order_id for r in refresh.table(customers).collect()) == [1, 2, 3]
