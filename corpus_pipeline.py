@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, packing, quality, secret_scan, simhash_dedup
-from shoplens.llm.common import small_side, table
+from shoplens.llm.common import free_name, small_side, table
 from shoplens.llm.jobs import END_ID, vocabulary_path
 from shoplens.session import scratch_path
 from shoplens.sources import materialize
@@ -22,17 +22,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     The measures are written once: the references and the verdicts both read them.
     """
-    measured = materialize(quality.measure(docs, result="_quality"), "quality-measures")
-    references = small_side(quality.language_references(measured, result="_quality"))
-    return quality.judge(measured, references, result="_quality").where("_quality.kept").select(*docs.columns)
+    result = free_name(docs, "_quality")
+    measured = materialize(quality.measure(docs, result=result), "quality-measures")
+    references = small_side(quality.language_references(measured, result=result))
+    return quality.judge(measured, references, result=result).where(F.col(result)["kept"]).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, in the order of the table's files."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    found = simhash_dedup.near_duplicates(numbered, key="_row")
-    others = small_side(found.where("_row <> component").select("_row"))
-    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near duplicates, in the order of the table's files.
+
+    The numbered rows are written once, as the numbers would change with the number of executors.
+    """
+    row = free_name(docs, "_row")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash_dedup.near_duplicates(numbered, key=row)
+    others = small_side(found.where(F.col(row) != F.col("component")).select(row))
+    return numbered.join(others, row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +47,11 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark; ``n_chars`` follows the new text."""
-    found = secret_scan.find_secrets(docs, known="_known", spans="_spans")
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_spans")))
+    known, spans = free_name(docs, "_known"), free_name(docs, "_spans")
+    found = secret_scan.find_secrets(docs, known=known, spans=spans)
+    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col(spans)))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return clean.withColumn("n_chars", F.when(F.size("_spans") > 0, length).otherwise(F.col("n_chars"))).select(*docs.columns)
+    return clean.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
