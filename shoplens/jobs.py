@@ -10,21 +10,24 @@ work folder (see ``shoplens.session``).
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
-from shoplens.plans import clustering, pipeline, quality, table_ops
+from shoplens.plans import campaigns, clustering, pipeline, quality, table_ops
 from shoplens.plans import clv as clv_plans
 from shoplens.plans import rfm as rfm_plans
-from shoplens.plans.features import feature_summary
+from shoplens.plans.features import feature_summary, valid_lines
+from shoplens.plans.rejected import judge_all, quarantine
 from shoplens.plans.reports import customers as cust
 from shoplens.plans.reports import dashboard as dash
 from shoplens.plans.reports import operations as ops
 from shoplens.plans.reports import products as prod
 from shoplens.plans.reports import revenue as rev
+from shoplens.plans.reports.baskets import product_affinity as product_pairs
 from shoplens.plans.tables import ShopTables
 from shoplens.session import stable_path
-from shoplens.sources import load_raw, store_tables, stored_tables
+from shoplens.sources import LayerStore, load_raw, store_tables, stored_tables
 from shoplens.streaming import refresh_orders
 
 
@@ -193,6 +196,13 @@ def dataset_statistics(spark, raw_dir):
     return quality.dataset_statistics(t.orders, t.order_items, t.products)
 
 
+def rejected_rows(spark, raw_dir):
+    """Store the raw rows that cleaning drops, with the reason, and count them."""
+    t = _t(spark, raw_dir)
+    judged = judge_all(t.raw, t.customers, t.products, t.orders)
+    return quarantine(judged, LayerStore(spark, _out(spark, raw_dir, "quarantine")), uuid.uuid4().hex)
+
+
 # -- features ------------------------------------------------------------------------------
 def order_items_enriched(spark, raw_dir):
     return _t(spark, raw_dir).order_items_enriched
@@ -211,6 +221,18 @@ def feature_headlines(spark, raw_dir):
     return feature_summary(t.orders_with("revenue", "profit"), t.customer_features)
 
 
+def cohort_retention(spark, raw_dir):
+    t = _t(spark, raw_dir)
+    return cust.cohort_retention(t.orders, t.customers)
+
+
+def campaign_lists(spark, raw_dir):
+    """Write one mailing list per campaign and return them all."""
+    t = _t(spark, raw_dir)
+    lists = campaigns.campaign_lists(t.rfm_segments, t.customers, t.orders, t.order_items_enriched)
+    return campaigns.publish_campaigns(lists, LayerStore(spark, _out(spark, raw_dir, "campaigns")), uuid.uuid4().hex)
+
+
 # -- RFM, lifetime value, clustering -------------------------------------------------------
 def rfm_segments(spark, raw_dir):
     return _t(spark, raw_dir).rfm_segments
@@ -443,7 +465,27 @@ def category_cancellation_rate(spark, raw_dir):
     return prod.category_cancellation_rate(t.order_items_enriched, t.orders_with())
 
 
+def category_cancellation_rate_true(spark, raw_dir):
+    t = _t(spark, raw_dir)
+    return prod.category_cancellation_rate_true(t.order_items_enriched, t.orders)
+
+
+def discount_response(spark, raw_dir):
+    t = _t(spark, raw_dir)
+    return prod.discount_response(t.order_items, t.orders)
+
+
+def product_affinity(spark, raw_dir):
+    t = _t(spark, raw_dir)
+    return product_pairs(valid_lines(t.order_items, t.orders))
+
+
 # -- payments, shipping, reviews -----------------------------------------------------------
+def payment_reconciliation(spark, raw_dir):
+    t = _t(spark, raw_dir)
+    return ops.payment_reconciliation(t.orders_with("revenue"), t.payments)
+
+
 def payment_revenue_share(spark, raw_dir):
     return ops.payment_revenue_share(_t(spark, raw_dir).payments)
 

@@ -1,24 +1,30 @@
 """K-means clustering of active customers on standardised R, F and M.
 
-Features are z-scores with the population standard deviation. MLlib's
-K-means is fitted from ten seeds and the fit with the lowest within-cluster
-cost is kept; a few Lloyd passes in DataFrame code then make sure every
-customer sits with its nearest centre. Cluster ids are renumbered by
-ascending mean monetary value so they are stable across runs.
+Features are z-scores with the population standard deviation. Ten seeded starts are
+refined together, in one aggregate per pass over the points, until no customer moves;
+the start with the lowest within-cluster cost is kept. Clusters are numbered by
+ascending mean monetary value so that their ids are stable across runs.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import round_out, safe_ratio
 from shoplens.operators import with_scalars
+from shoplens.sources.sinks import materialize
 
 FEATURES = ("recency", "frequency", "monetary")
 Z = tuple(f"z_{c}" for c in FEATURES)
+#: Most points that starting centres are drawn from.
+START_SAMPLE = 5000
+#: Sums in this type are the same in any order.
+EXACT = "decimal(24,12)"
+Centres = tuple[tuple[float, ...], ...]
 
 
 def rfm_standardize(rfm: DataFrame) -> DataFrame:
@@ -31,52 +37,90 @@ def rfm_standardize(rfm: DataFrame) -> DataFrame:
     return with_scalars(x, stats).select("customer_id", *z)
 
 
-def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest centre (lowest index on ties) for every point."""
-    dist = [sum((F.col(z) - F.lit(c[j])) ** 2 for j, z in enumerate(Z)) for c in centres]
-    best = F.lit(0)
-    best_d = dist[0]
-    for k in range(1, len(centres)):
-        closer = dist[k] < best_d
-        best = F.when(closer, F.lit(k)).otherwise(best)
-        best_d = F.when(closer, dist[k]).otherwise(best_d)
-    return points.withColumn("_cluster", best.cast("int"))
-
-
-def _centres(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[list[float]]:
-    """Mean z-vector of each cluster (k rows reach Spark's driver); an empty cluster keeps its centre."""
-    rows = assigned.groupBy("_cluster").agg(*[F.avg(z).alias(z) for z in Z]).collect()
-    found = {r["_cluster"]: [r[z] for z in Z] for r in rows}
-    return [found.get(i, previous[i]) for i in range(k)]
-
-
-def rfm_kmeans(rfm: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-               max_iter: int = 40, refine_passes: int = 20) -> DataFrame:
-    """customer_id, z-scores and kmeans_cluster (0..k-1, by ascending mean monetary)."""
-    points = rfm_standardize(rfm).cache()
-    assembled = VectorAssembler(inputCols=list(Z), outputCol="features").transform(points).cache()
-    best_model, best_cost = None, None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6).fit(assembled)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_model, best_cost = model, cost
-    assembled.unpersist()
-    centres = [list(map(float, c)) for c in best_model.clusterCenters()]
-    assigned = _assign(points, centres)
-    # Lloyd passes until the assignment is a fixed point of "nearest mean".
-    for _ in range(refine_passes):
-        new_centres = _centres(assigned, k, centres)
-        if new_centres == centres:
-            break
-        centres = new_centres
-        assigned = _assign(points, centres)
-    money_by_cluster = (assigned.join(rfm.select("customer_id", "monetary"), "customer_id")
-                        .groupBy("_cluster").agg(safe_ratio(F.sum("monetary"), F.count("*")).alias("_m")))
-    order = money_by_cluster.withColumn(
-        "kmeans_cluster", (F.row_number().over(Window.orderBy("_m", "_cluster")) - 1).cast("int"))
-    return (assigned.join(F.broadcast(order.select("_cluster", "kmeans_cluster")), "_cluster")
-            .select("customer_id", *Z, "kmeans_cluster"))
+def starting_centres(sample: np.ndarray, k: int, seed: int) -> Centres:
+    """``k`` different points, each drawn by its squared distance to those drawn before."""
+    random = np.random.default_rng(seed)
+    chosen = [sample[random.integers(len(sample))]]
+    while len(chosen) < k:
+        near = np.min([((sample - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+        chosen.append(sample[random.choice(len(sample), p=near / near.sum())])
+    return in_order(tuple(map(float, c)) for c in chosen)
+
+
+def in_order(centres: Iterable[tuple[float, ...]]) -> Centres:
+    """Centres by ascending monetary value, which numbers the clusters."""
+    return tuple(sorted(centres, key=lambda c: c[::-1]))
+
+
+def _nearest(centres: Column, k: int) -> Column:
+    """Squared distance and number of the nearest centre, the lowest number of equally near ones."""
+    def away(i: int) -> Column:
+        steps = [F.col(z) - centres[i][j] for j, z in enumerate(Z)]
+        return sum(d * d for d in steps)
+    found = [F.struct(away(i).alias("away"), F.lit(i).alias("cluster")) for i in range(k)]
+    return F.least(*found) if k > 1 else found[0]
+
+
+def _move(points: DataFrame, starts: Mapping[int, Centres], k: int) -> dict[int, tuple[float, Centres]]:
+    """Cost of every start's centres, and the means of the points nearest to each: one pass for all starts.
+
+    At most k rows a start reach Spark's driver. Sums are exact decimals, so the means don't
+    depend on how the points are partitioned. A centre without points moves to the point that
+    is farthest from its own.
+    """
+    tried = F.array(*[F.struct(F.lit(i).alias("start"), F.lit([list(c) for c in centres]).alias("centres"))
+                      for i, centres in starts.items()])
+    near = (points.select(*Z, F.explode(tried).alias("_try"))
+            .select(*Z, F.col("_try.start").alias("start"), _nearest(F.col("_try.centres"), k).alias("_near")))
+    sums = near.groupBy("start", F.col("_near.cluster").alias("cluster")).agg(
+        F.count("*").alias("n"), F.sum(F.col("_near.away").cast(EXACT)).alias("cost"),
+        *[F.sum(F.col(z).cast(EXACT)).alias(z) for z in Z],
+        F.max(F.struct(F.col("_near.away").alias("away"), *Z)).alias("farthest")).collect()
+    moved = {}
+    for start in starts:
+        found = [r for r in sums if r["start"] == start]
+        means = [tuple(float(r[z] / r["n"]) for z in Z) for r in found]
+        spare = sorted((r["farthest"] for r in found), reverse=True)[:k - len(found)]
+        moved[start] = (sum(r["cost"] for r in found), in_order(means + [tuple(r[z] for z in Z) for r in spare]))
+    return moved
+
+
+def best_centres(points: DataFrame, k: int, starts: int, seed: int) -> Centres:
+    """Centres with the least cost of several seeded starts, each refined until no point changes its cluster.
+
+    Starts are drawn from at most ``START_SAMPLE`` different points, chosen by hash; refining reads all points.
+    """
+    different = points.select(*Z).distinct().orderBy(F.xxhash64(*Z, F.lit(seed)), *Z).limit(START_SAMPLE)
+    sample = np.array([tuple(r) for r in different.collect()])
+    k = min(k, len(sample))
+    if k == 0:
+        return ()
+    open_starts = {i: starting_centres(sample, k, seed + i) for i in range(starts)}
+    seen = set(open_starts.items())
+    settled = []
+    while open_starts:
+        for start, (cost, centres) in _move(points, open_starts, k).items():
+            # Centres seen before are those just tried, or differ from them by points equally near to two.
+            if (start, centres) in seen:
+                settled.append((cost, centres))
+                del open_starts[start]
+            else:
+                seen.add((start, centres))
+                open_starts[start] = centres
+    return min(settled)[1]
+
+
+def rfm_kmeans(rfm: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
+    """customer_id, z-scores and kmeans_cluster (0..k-1, by ascending mean monetary).
+
+    With fewer than ``k`` different points there are as many clusters as points.
+    """
+    points = materialize(rfm_standardize(rfm), "standardised-rfm")
+    centres = best_centres(points, k, starts, seed)
+    if not centres:
+        return points.withColumn("kmeans_cluster", F.lit(None).cast("int"))
+    nearest = _nearest(F.lit([list(c) for c in centres]), len(centres))
+    return points.select("customer_id", *Z, nearest["cluster"].alias("kmeans_cluster"))
 
 
 def cluster_profile(clustered: DataFrame, rfm: DataFrame) -> DataFrame:

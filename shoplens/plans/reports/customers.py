@@ -8,12 +8,14 @@ customer with many orders never ships all its rows to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money_out, pct, round_out, safe_ratio
 from shoplens.operators import equal_width_histogram, ranked_quantiles, with_scalars
-from shoplens.plans.features import customer_dimension
+from shoplens.plans.features import customer_dimension, valid_orders
 
 REVENUE_BANDS = (
     (5000, "1. Under 5K"),
@@ -189,3 +191,33 @@ def customers_by_state(features: DataFrame, top: int = 15) -> DataFrame:
                 safe_ratio(F.sum("total_revenue"), F.count("*")).alias("_mean")))
     return (per.orderBy(F.col("customers").desc(), "state").limit(top)
             .select("state", "customers", round_out("_mean").alias("avg_revenue")))
+
+
+def cohort_retention(orders: DataFrame, customers: DataFrame, months_after: Sequence[int] = (1, 3, 6)) -> DataFrame:
+    """By signup month, who orders again in a later month, and who has ordered twice or more by its end.
+
+    Orders are counted per customer and month first, so an account with very many orders is a few
+    rows when it meets its signup date. Later months that the orders don't reach yet give no row.
+    """
+    month = lambda c: F.year(c) * 12 + F.month(c) - 1
+    dated = valid_orders(orders).where(F.col("order_date").isNotNull())
+    cohorts = (customers.groupBy("customer_id").agg(F.min("signup_date").alias("_signup"))
+               .where(F.col("_signup").isNotNull()).select("customer_id", month("_signup").alias("_cohort")))
+    monthly = dated.groupBy("customer_id", month("order_date").alias("_month")).agg(F.count("*").alias("_orders"))
+    after = F.col("_month") - F.col("_cohort")
+    ordered = cohorts.join(monthly, "customer_id").where(after.between(0, max(months_after))).groupBy("_cohort", "customer_id").agg(
+        *[F.max(after == m).alias(f"_kept_{m}") for m in months_after],
+        *[F.sum(F.when(after <= m, F.col("_orders"))).alias(f"_orders_{m}") for m in months_after])
+    found = ordered.groupBy("_cohort").agg(
+        *[F.struct(F.lit(m).alias("months_after"), F.count_if(f"_kept_{m}").alias("_kept"),
+                   F.count_if(F.col(f"_orders_{m}") > 1).alias("_repeat")).alias(f"_after_{m}") for m in months_after])
+    none = lambda m: F.struct(F.lit(m).alias("months_after"), F.lit(0).cast("bigint").alias("_kept"), F.lit(0).cast("bigint").alias("_repeat"))
+    sizes = cohorts.groupBy("_cohort").agg(F.count("*").alias("customers")).join(found, "_cohort", "left")
+    rows = with_scalars(sizes, dated.agg(F.max(month("order_date")).alias("_last"))).select(
+        "_cohort", "_last", "customers", F.inline(F.array(*[F.coalesce(f"_after_{m}", none(m)) for m in months_after])))
+    first_day = F.make_date(F.floor(F.col("_cohort") / 12).cast("int"), F.col("_cohort") % 12 + 1, F.lit(1))
+    return (rows.where(F.col("_cohort") + F.col("months_after") <= F.col("_last"))
+            .select(F.date_format(first_day, "yyyy-MM").alias("cohort_month"), "months_after", "customers",
+                    F.col("_kept").alias("retained_customers"), F.col("_repeat").alias("repeat_customers"),
+                    pct("_kept", "customers").alias("retention_pct"), pct("_repeat", "customers").alias("repeat_rate_pct"))
+            .orderBy("cohort_month", "months_after"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import days_between, money_out, pct, round_out, safe_ratio
+from shoplens.functions import MONEY, days_between, money_out, pct, round_out, safe_ratio
 from shoplens.operators import with_scalars
+from shoplens.plans.features import CANCELLED
 
 LATE_AFTER_DAYS = 7
+#: Largest difference between what was charged and an order's revenue that rounding explains.
+CHARGE_TOLERANCE = "0.05"
 DELIVERY_BUCKETS = (
     (3, "0-3 days"),
     (5, "4-5 days"),
@@ -163,3 +166,22 @@ def payment_mix(orders: DataFrame) -> DataFrame:
     total = orders.agg(F.count("*").alias("_all"))
     return (with_scalars(per, total).select("payment_method", "orders", pct("orders", "_all").alias("pct"))
             .orderBy(F.col("orders").desc(), F.col("payment_method").asc_nulls_first()))
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order, what was charged and received against its revenue.
+
+    ``revenue_gap`` is revenue counted without money kept; below zero, money is kept that
+    isn't counted, as for a cancelled order with a successful payment.
+    """
+    paid = payments.groupBy("order_id").agg(
+        F.sum("payment_amount").alias("charged"),
+        F.sum(F.when(F.col("payment_status") == "Success", F.col("payment_amount"))).alias("received"))
+    zero = F.lit(0).cast(MONEY)
+    sums = orders.join(paid, "order_id", "left").withColumns(
+        {c: F.coalesce(F.col(c), zero).cast(MONEY) for c in ("charged", "received")})
+    counted = F.when(F.col("order_status") == CANCELLED, zero).otherwise(F.col("revenue"))
+    return sums.select(
+        "order_id", "order_status", F.col("revenue").cast(MONEY).alias("revenue"), "charged", "received",
+        (F.abs(F.col("charged") - F.col("revenue")) <= F.lit(CHARGE_TOLERANCE).cast(MONEY)).alias("amount_matches"),
+        (counted - F.col("received")).cast(MONEY).alias("revenue_gap"))

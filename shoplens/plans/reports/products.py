@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import DISCOUNT, money_out, pct, round_out, safe_ratio
 from shoplens.operators import with_scalars
+from shoplens.plans.features import CANCELLED, valid_orders
 
 DISCOUNT_BANDS = (
     ("0", "0% (no discount)"),
@@ -158,3 +159,40 @@ def category_cancellation_rate(lines: DataFrame, orders: DataFrame, distinct_ord
     return (per.select("category", "total_orders", F.col("cancelled_orders").cast("bigint"),
                        pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"))
             .orderBy(F.col("cancellation_rate_pct").desc(), F.col("category").asc_nulls_first()))
+
+
+def category_cancellation_rate_true(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Cancelled orders over all orders per category, next to the historic rate that counts cancelled lines."""
+    per_order = lines.groupBy("category", "order_id").agg(F.count("*").alias("_lines"))
+    cancelled = F.col("order_status") == CANCELLED
+    per = (per_order.join(orders.select("order_id", "order_status"), "order_id").groupBy("category").agg(
+        F.count("*").alias("total_orders"), F.count_if(cancelled).alias("cancelled_orders"),
+        F.coalesce(F.sum(F.when(cancelled, F.col("_lines"))), F.lit(0)).alias("_cancelled_lines")))
+    return (per.select("category", "total_orders", "cancelled_orders",
+                       pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
+                       pct("_cancelled_lines", "total_orders").alias("historic_rate_pct"))
+            .orderBy(F.col("cancellation_rate_pct").desc(), F.col("category").asc_nulls_first()))
+
+
+def discount_response(lines: DataFrame, orders: DataFrame, deep: str = "0.20") -> DataFrame:
+    """Per product, how often it is discounted by ``deep`` or more, and whether deeper discounts sell more of it.
+
+    ``volume_effect`` is the slope of the product's monthly share of all units (in percent)
+    on its mean discount of the month; months in which nothing was sold don't count.
+    """
+    dated = valid_orders(orders).where(F.col("order_date").isNotNull())
+    monthly = (lines.join(dated.select("order_id", F.trunc("order_date", "month").alias("_month")), "order_id")
+               .groupBy("product_id", "_month").agg(
+                   F.count("*").alias("_lines"), F.count_if(F.col("discount") >= F.lit(deep).cast(DISCOUNT)).alias("_deep"),
+                   F.sum("discount").alias("_discount"), F.sum(F.coalesce("quantity", F.lit(0))).alias("_units")))
+    # One row a product and month by now, so a month's rows are no more than the catalogue.
+    total = F.sum("_units").over(Window.partitionBy("_month"))
+    shares = monthly.withColumn("_all", total).select(
+        "product_id", "_lines", "_deep",
+        F.when(F.col("_all") != 0, round_out(safe_ratio("_discount", "_lines"), 6)).alias("_mean"),
+        F.when(F.col("_all") != 0, F.col("_units") * F.lit(100.0) / F.col("_all")).alias("_share"))
+    varies = F.min("_mean") < F.max("_mean")
+    return shares.groupBy("product_id").agg(
+        F.sum("_lines").alias("line_items"), pct(F.sum("_deep"), F.sum("_lines")).alias("deep_discount_pct"),
+        F.count("_mean").cast("int").alias("months"),
+        F.when(varies, F.regr_slope("_share", "_mean")).alias("volume_effect"))

@@ -73,8 +73,8 @@ def inject_defects(df: DataFrame, key: str, rules: DefectRules = CUSTOMER_DEFECT
     """A dirty copy of ``df``: nulls, case and padding noise, bad values and dates, repeated rows.
 
     Masks come from hashes of the key, the column and the seed, so the copy
-    is the same on every run. ``order_col`` numbers the rows (repeats last)
-    so cleaning can keep the first row per key.
+    is the same on every run. ``order_col`` numbers the rows so that cleaning can keep
+    the first row per key; a repeated row has the number of the row it repeats.
     """
     u = lambda col_name: key_uniform(F.col(key), seed, col_name)
     cols = {c: F.col(c) for c in df.columns}
@@ -93,11 +93,8 @@ def inject_defects(df: DataFrame, key: str, rules: DefectRules = CUSTOMER_DEFECT
     for c, rate in rules.null_rates.items():
         cols[c] = F.when(u(f"null:{c}") < rate, F.lit(None).cast(df.schema[c].dataType)).otherwise(cols[c])
     dirty = df.select(*[cols[c].alias(c) for c in df.columns])
-    numbered = dirty.withColumn("_copy", F.lit(0))
-    repeats = dirty.where(u("duplicate") < rules.duplicate_rate).withColumn("_copy", F.lit(1))
-    both = numbered.unionByName(repeats)
+    repeats = dirty.where(u("duplicate") < rules.duplicate_rate)
+    both = dirty.unionByName(repeats)
     if order_col in df.columns:
-        return both.drop("_copy")
-    # Repeats sort after the originals: the copy number is the high part of the sequence.
-    seq = F.col("_copy").cast("bigint") * F.lit(1 << 40) + F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40))
-    return both.withColumn(order_col, seq).drop("_copy")
+        return both
+    return both.withColumn(order_col, F.xxhash64(*df.columns).bitwiseAND(F.lit((1 << 53) - 1)))

@@ -19,7 +19,7 @@ def test_defects_are_found_in_dirty_copy_and_gone_after_cleaning(spark, sf001):
     shop = ShopTables.from_dir(spark, sf001)
     base = shop.customers.dropDuplicates(["customer_id"]).withColumn("age", F.col("age").cast("double")) \
         .withColumn("signup_date", F.col("signup_date").cast("string"))
-    dirty = table_ops.inject_defects(base, "customer_id").drop("ingest_seq")
+    dirty = table_ops.inject_defects(base, "customer_id")
     not_title = F.col("city") != title_case("city")
     assert dirty.where(not_title).count() > 0
     assert dirty.count() > dirty.dropDuplicates().count()
@@ -86,3 +86,17 @@ def test_kmeans_recovers_planted_clusters(spark):
     for r in out.collect():
         d = {k: sum((r[c] - v[j]) ** 2 for j, c in enumerate(clustering.Z)) for k, v in cent.items()}
         assert d[r.kmeans_cluster] <= min(d.values()) + 1e-9
+
+
+def test_kmeans_settles_and_handles_few_points(spark, sf001):
+    rfm = ShopTables.from_dir(spark, sf001).rfm_segments
+    out = clustering.rfm_kmeans(rfm).cache()
+    centres = {r.kmeans_cluster: [r[z] for z in clustering.Z] for r in
+               out.groupBy("kmeans_cluster").agg(*[F.avg(z).alias(z) for z in clustering.Z]).collect()}
+    assert sorted(centres) == [0, 1, 2, 3]
+    for row in out.collect():
+        away = {k: math.dist([row[z] for z in clustering.Z], c) for k, c in centres.items()}
+        assert away[row.kmeans_cluster] <= min(away.values()) + 1e-9
+    few = spark.createDataFrame([(i, i % 2, 1, 10.0 * (i % 2)) for i in range(9)], "customer_id long, recency int, frequency long, monetary double")
+    assert {(r.customer_id % 2, r.kmeans_cluster) for r in clustering.rfm_kmeans(few).collect()} == {(0, 0), (1, 1)}
+    assert clustering.rfm_kmeans(few.where("false")).count() == 0
