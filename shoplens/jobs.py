@@ -18,6 +18,7 @@ from shoplens.plans import campaigns, clustering, pipeline, quality, table_ops
 from shoplens.plans import clv as clv_plans
 from shoplens.plans import rfm as rfm_plans
 from shoplens.plans.features import feature_summary, valid_lines
+from shoplens.plans.rejected import cleaning_audit as count_rules
 from shoplens.plans.rejected import judge_all, quarantine
 from shoplens.plans.reports import customers as cust
 from shoplens.plans.reports import dashboard as dash
@@ -105,8 +106,7 @@ def clean_reviews(spark, raw_dir):
 
 def cleaning_audit(spark, raw_dir):
     t = _t(spark, raw_dir)
-    from shoplens.plans.cleaning import cleaning_audit as audit
-    return audit(t.raw, t.cleaned)
+    return count_rules(judge_all(t.raw, t.customers, t.products, t.orders), t.cleaned.products)
 
 
 # -- table operations ----------------------------------------------------------------------

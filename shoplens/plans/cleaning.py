@@ -3,15 +3,15 @@
 Customers and products are cleaned first, then orders (which need cleaned
 customers), then the four child tables, whose parent tests use the cleaned
 parents. Every key test is a ``left_semi`` join, never a collected key set.
-Each cleaner returns its steps as a ``Cleaned`` record so the audit can count
-what every rule touched without restating the rule.
+``shoplens.plans.rejected`` tells which raw rows are dropped, and counts what every
+rule touched.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import DISCOUNT, MONEY, money, parse_date, strip_text, title_case
@@ -78,7 +78,7 @@ def clean_customers(raw: DataFrame) -> Cleaned:
     table = (with_scalars(normalised, median_age)
              .withColumn("age", F.coalesce(F.col("age"), F.floor("_median")).cast("int"))
              .drop("_median"))
-    return Cleaned(table, {"distinct": distinct, "normalised": normalised})
+    return Cleaned(table)
 
 
 def clean_products(raw: DataFrame) -> Cleaned:
@@ -100,7 +100,7 @@ def clean_products(raw: DataFrame) -> Cleaned:
         "selling_price",
         F.when(bad_margin, money(F.col("cost_price") * F.lit(PRICE_REPAIR_MARKUP).cast("decimal(3,2)")))
          .otherwise(F.col("selling_price")))
-    return Cleaned(table, {"kept": kept, "normalised": normalised, "costed": costed})
+    return Cleaned(table, {"normalised": normalised, "costed": costed})
 
 
 def normalise_orders(rows: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def clean_orders(raw: DataFrame, customers: DataFrame) -> Cleaned:
     kept = first_per_key(raw, ["order_id"], "ingest_seq")
     normalised = normalise_orders(kept)
     table = _semi(normalised, customers, "customer_id")
-    return Cleaned(table, {"kept": kept, "normalised": normalised})
+    return Cleaned(table)
 
 
 def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> Cleaned:
@@ -137,8 +137,7 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     bounded = priced.withColumn("discount", F.least(F.greatest(discount, d_lo), d_hi).cast(DISCOUNT))
     table = _semi(_semi(bounded, orders, "order_id"), products, "product_id")
     return Cleaned(table.select("order_item_id", "order_id", "product_id", "quantity",
-                                "unit_price", "discount"),
-                   {"qty_ok": qty_ok, "typed": typed, "bounded": bounded})
+                                "unit_price", "discount"))
 
 
 def clean_payments(raw: DataFrame, orders: DataFrame) -> Cleaned:
@@ -151,7 +150,7 @@ def clean_payments(raw: DataFrame, orders: DataFrame) -> Cleaned:
         title_case("payment_status").alias("payment_status"),
         F.when(amount.isNull() | (amount < 0), F.lit(0).cast(MONEY)).otherwise(amount).alias("payment_amount"),
     )
-    return Cleaned(_semi(normalised, orders, "order_id"), {"kept": kept, "normalised": normalised})
+    return Cleaned(_semi(normalised, orders, "order_id"))
 
 
 def clean_shipping(raw: DataFrame, orders: DataFrame) -> Cleaned:
@@ -167,7 +166,7 @@ def clean_shipping(raw: DataFrame, orders: DataFrame) -> Cleaned:
         F.col("shipping_cost").cast(MONEY).alias("shipping_cost"),
     )
     costed = _median_fill(normalised, "shipping_cost", ["shipping_method"])
-    return Cleaned(_semi(costed, orders, "order_id"), {"deduped": per_order, "normalised": normalised})
+    return Cleaned(_semi(costed, orders, "order_id"))
 
 
 def clean_reviews(raw: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> Cleaned:
@@ -183,7 +182,7 @@ def clean_reviews(raw: DataFrame, orders: DataFrame, customers: DataFrame, produ
         parse_date("review_date").alias("review_date"),
     )
     table = _semi(_semi(_semi(rated, orders, "order_id"), customers, "customer_id"), products, "product_id")
-    return Cleaned(table, {"deduped": per_order})
+    return Cleaned(table)
 
 
 @dataclass
@@ -227,69 +226,3 @@ def clean_all(raw: dict[str, DataFrame], parents: dict[str, DataFrame] | None =
         shipping=clean_shipping(raw["shipping"], o_tab),
         reviews=clean_reviews(raw["reviews"], o_tab, c_tab, p_tab),
     )
-
-
-def _count_if(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
-def cleaning_audit(raw: dict[str, DataFrame], clean: CleanTables) -> DataFrame:
-    """Rows each cleaning rule changed or dropped, one row per (table, rule)."""
-    c, p, o, i, pay, s, r = (clean.customers, clean.products, clean.orders, clean.order_items,
-                             clean.payments, clean.shipping, clean.reviews)
-    lo, hi = AGE_RANGE
-    rows: list[DataFrame] = []
-
-    def emit(table: str, df: DataFrame, **rules: Column) -> None:
-        agg = df.agg(*[v.alias(k) for k, v in rules.items()])
-        stack = ", ".join(f"'{k}', `{k}`" for k in rules)
-        rows.append(agg.select(F.lit(table).alias("table_name"),
-                               F.expr(f"stack({len(rules)}, {stack}) as (rule, rows_affected)")))
-
-    def diff(table: str, rule: str, before: DataFrame, after: DataFrame) -> None:
-        b = before.agg(F.count("*").alias("_before"))
-        a = after.agg(F.count("*").alias("_after"))
-        rows.append(with_scalars(b, a).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            (F.col("_before") - F.col("_after")).alias("rows_affected")))
-
-    diff("customers", "exact_duplicates", raw["customers"], c.steps["distinct"])
-    emit("customers", c.steps["distinct"],
-         invalid_age=_count_if(F.col("age").isNotNull() & ~F.col("age").between(lo, hi)),
-         missing_age=_count_if(F.col("age").isNull() | ~F.col("age").between(lo, hi)),
-         missing_email=_count_if(F.col("email").isNull()))
-
-    diff("products", "duplicate_ids", raw["products"], p.steps["kept"])
-    costed = p.steps["costed"].join(
-        p.steps["normalised"].select("product_id", F.col("cost_price").alias("_raw_cost")), "product_id")
-    emit("products", costed,
-         missing_cost=_count_if(F.col("_raw_cost").isNull() & F.col("cost_price").isNotNull()),
-         bad_margin=_count_if(F.col("selling_price") <= F.col("cost_price")))
-
-    diff("shop_orders", "duplicate_ids", raw["shop_orders"], o.steps["kept"])
-    kept_orders = o.steps["kept"]
-    emit("shop_orders", kept_orders,
-         missing_status=_count_if(F.col("order_status").isNull()),
-         bad_delivery_date=_count_if(parse_date("delivery_date") < parse_date("order_date")))
-    diff("shop_orders", "orphan_customer", o.steps["normalised"], o.table)
-
-    diff("order_items", "bad_quantity", raw["order_items"], i.steps["qty_ok"])
-    emit("order_items", i.steps["typed"], missing_price=_count_if(F.col("unit_price").isNull()))
-    diff("order_items", "orphan_parent", i.steps["bounded"], i.table)
-
-    emit("payments", pay.steps["kept"],
-         missing_amount=_count_if(F.col("payment_amount").isNull() | (F.col("payment_amount") < 0)))
-    diff("payments", "orphan_order", pay.steps["normalised"], pay.table)
-
-    medians = exact_median(s.steps["normalised"], "shipping_cost", ["shipping_method"], name="_m")
-    emit("shipping", s.steps["normalised"].join(medians, "shipping_method", "left"),
-         missing_cost=_count_if(F.col("shipping_cost").isNull() & F.col("_m").isNotNull()))
-    diff("shipping", "orphan_order", s.steps["normalised"], s.table)
-
-    emit("reviews", r.steps["deduped"], missing_rating=_count_if(F.col("rating").isNull()))
-    diff("reviews", "orphan_parent", r.steps["deduped"], r.table)
-
-    out = rows[0]
-    for df in rows[1:]:
-        out = out.unionByName(df)
-    return out.select("table_name", "rule", F.col("rows_affected").cast("bigint"))

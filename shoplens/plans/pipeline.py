@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import with_scalars
-from shoplens.plans import cleaning, features
+from shoplens.plans import cleaning, features, rejected
 from shoplens.plans.clv import customer_ltv
 from shoplens.plans.reports import dashboard, operations, revenue
 from shoplens.plans.rfm import rfm_segment_summary, rfm_segments
@@ -97,7 +97,7 @@ class Pipeline:
         children = cleaning.clean_all(raw, stored)
         self._write_many({
             **{CLEAN_LAYERS[n]: getattr(children, n).table for n in ("order_items", "payments", "shipping", "reviews")},
-            "cleaning_audit": cleaning.cleaning_audit(raw, children),
+            "cleaning_audit": rejected.cleaning_audit(rejected.judge_all(raw, customers, products, orders), children.products),
         })
 
     def features(self) -> None:

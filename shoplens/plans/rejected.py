@@ -8,11 +8,13 @@ audit counts on the same judgement, so the two can't disagree.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.plans.cleaning import QUANTITY_RANGE
+from shoplens.functions import parse_date, title_case
+from shoplens.plans.cleaning import AGE_RANGE, QUANTITY_RANGE, Cleaned
 from shoplens.sources.layers import LayerStore
 
 
@@ -98,10 +100,54 @@ def quarantine(judged: Mapping[str, DataFrame], store: LayerStore, run_id: str)
     """Store the dropped rows of every table, and count them by table, first column and reason."""
     paths = {f"rejected_{name}": store.write(f"rejected_{name}", df.where(F.col("reason").isNotNull())) for name, df in judged.items()}
     store.finish(run_id, "quarantine", paths)
-    found = None
-    for name, df in judged.items():
-        rows = store.spark.read.parquet(paths[f"rejected_{name}"]).groupBy(F.col(df.columns[0]).alias("row_id"), "reason").agg(
-            F.count("*").alias("rows"))
-        rows = rows.select(F.lit(name).alias("table_name"), "row_id", "reason", "rows")
-        found = rows if found is None else found.unionByName(rows)
-    return found
+    counts = [store.spark.read.parquet(paths[f"rejected_{name}"]).groupBy(F.col(df.columns[0]).alias("row_id"), "reason")
+              .agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "row_id", "reason", "rows") for name, df in judged.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def cleaning_audit(judged: Mapping[str, DataFrame], products: Cleaned) -> DataFrame:
+    """Rows each cleaning rule changed or dropped, one row per (table, rule).
+
+    Each judged table is read by one aggregate that counts all of its rules.
+    """
+    rows = []
+
+    def count(table: str, df: DataFrame, **rules: Column | str) -> None:
+        """Count rows by rule: a condition, or the reason that a row was dropped for."""
+        tests = {rule: F.col("reason") == test if isinstance(test, str) else test for rule, test in rules.items()}
+        counts = df.agg(*[F.count_if(test).alias(rule) for rule, test in tests.items()])
+        rows.append(counts.unpivot([], list(rules), "rule", "rows_affected").select(F.lit(table).alias("table_name"), "rule", "rows_affected"))
+
+    stays = lambda *earlier: F.col("reason").isNull() | ~F.col("reason").isin(*earlier)
+    no_age = F.col("age").isNull() | ~F.col("age").between(*AGE_RANGE)
+    count("customers", judged["customers"], exact_duplicates="exact_duplicates",
+          invalid_age=stays("exact_duplicates") & F.col("age").isNotNull() & no_age,
+          missing_age=stays("exact_duplicates") & no_age, missing_email=stays("exact_duplicates") & F.col("email").isNull())
+
+    count("products", judged["products"], duplicate_ids="duplicate_ids")
+    was = products.steps["normalised"].select("product_id", F.col("cost_price").alias("_raw_cost"))
+    count("products", products.steps["costed"].join(was, "product_id"),
+          missing_cost=F.col("_raw_cost").isNull() & F.col("cost_price").isNotNull(), bad_margin=F.col("selling_price") <= F.col("cost_price"))
+
+    count("shop_orders", judged["shop_orders"], duplicate_ids="duplicate_ids",
+          missing_status=stays("duplicate_ids") & F.col("order_status").isNull(),
+          bad_delivery_date=stays("duplicate_ids") & (parse_date("delivery_date") < parse_date("order_date")),
+          orphan_customer="orphan_customer")
+    count("order_items", judged["order_items"], bad_quantity="bad_quantity",
+          missing_price=stays("bad_quantity") & F.col("unit_price").isNull(), orphan_parent="orphan_parent")
+    count("payments", judged["payments"],
+          missing_amount=stays("duplicate_ids") & (F.col("payment_amount").isNull() | (F.col("payment_amount") < 0)),
+          orphan_order="orphan_order")
+
+    one_each = stays("duplicate_ids", "duplicate_orders")
+    # A missing cost is filled where any shipment of the method has one.
+    by_method = (judged["shipping"].groupBy(title_case("shipping_method").alias("method")).agg(
+        F.count_if(one_each & F.col("shipping_cost").isNull()).alias("_missing"),
+        F.count_if(one_each & F.col("shipping_cost").isNotNull()).alias("_known"),
+        F.count_if(F.col("reason") == "orphan_order").alias("_orphans")))
+    filled = F.when(F.col("method").isNotNull() & (F.col("_known") > 0), F.col("_missing"))
+    sums = by_method.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in (("missing_cost", filled), ("orphan_order", F.col("_orphans")))])
+    rows.append(sums.unpivot([], sums.columns, "rule", "rows_affected").select(F.lit("shipping").alias("table_name"), "rule", "rows_affected"))
+
+    count("reviews", judged["reviews"], missing_rating=one_each & F.col("rating").isNull(), orphan_parent="orphan_parent")
+    return reduce(DataFrame.unionByName, rows)
