@@ -2,9 +2,9 @@
 
 Documents with equal texts are linked. All start on shards given by their hashes.
 In each round the members of a group move to the shard that most of their
-neighbours are on, as far as that shard's quota allows; then the shards are
-evened out to counts that differ by one at most, along an order that keeps the
-members of a group side by side.
+neighbours are on, as far as that shard's quota allows. Documents then stay where
+that left them, but for the surplus of shards that are over-full, which fills up the
+others to counts that differ by one at most. Documents without links move first.
 
 Rounds work on counts per group and starting shard, so a group has no more rows
 there than there are shards, however many documents it holds.
@@ -12,6 +12,8 @@ there than there are shards, however many documents it holds.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,31 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
     return state
 
 
+def even_out(placed: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows with a ``label``, moving no more rows than even counts take.
+
+    Rows are numbered per label, those that are ``alone`` last. The table of counts has a row a shard.
+    """
+    numbered = sequence_numbers(placed, ["label", "alone", "link", "key", "size"]).df
+    found = {r["label"]: r["n"] for r in numbered.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    held = [found.get(i, 0) for i in range(shards)]
+    least, more = divmod(sum(held), shards)
+    fullest = sorted(range(shards), key=lambda i: (-held[i], i))[:more]
+    quota = [least + (i in fullest) for i in range(shards)]
+    before = lambda sizes: F.array(*[F.lit(n).cast("long") for n in accumulate(sizes[:-1], initial=0)])
+    sizes = lambda values: F.array(*[F.lit(n).cast("long") for n in values])
+    free = before([max(q - n, 0) for q, n in zip(quota, held)])
+    own = F.col("label")
+    at = F.col("seq") - 1 - before(held)[own]
+    # The surplus rows of all shards are numbered on, and so are the free slots that they take.
+    surplus = before([max(n - q, 0) for q, n in zip(quota, held)])[own] + F.col("at") - sizes(quota)[own]
+    rows = numbered.withColumn("at", at).withColumn("extra", F.when(F.col("at") >= sizes(quota)[own], surplus))
+    rows = rows.withColumn("shard", F.when(F.col("extra").isNull(), own).otherwise(
+        F.size(F.filter(free, lambda first: first <= F.col("extra"))) - 1).cast("int"))
+    taken = sizes(held)[F.col("shard")] + F.col("extra") - free[F.col("shard")]
+    return rows.withColumn("slot", F.coalesce(taken, "at"))
+
+
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, size, text_crc32, shard, slot) for every row.
 
@@ -64,13 +91,10 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     rows = checkpointed(docs.select(
         F.col(key).alias("key"), (F.octet_length(body) + F.lit(8)).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
         F.xxhash64(body).alias("link")).withColumn("origin", F.pmod(F.xxhash64("key", "link"), F.lit(shards)).cast("int")))
-    total = max(rows.count(), 1)
+    total = rows.count()
     cells = rows.groupBy("link", "origin").agg(F.count("*").alias("n"))
     linked = cells.groupBy("link").agg(F.sum("n").alias("members")).where("members > 1").select("link")
     moved = propagate(checkpointed(cells.join(linked, "link")), shards, int(SLACK * total / shards) + 1)
-    placed = rows.join(small_side(moved.where("label <> origin").select("link", "origin", "label")), ["link", "origin"], "left")
-    placed = placed.select("key", "size", "text_crc32", "link", F.coalesce("label", "origin").alias("label"))
-    at = F.col("seq") - 1
-    even = sequence_numbers(placed, ["label", "link", "key", "size"]).df.withColumn("shard", F.expr(f"(seq - 1) * {shards} div {total}").cast("int"))
-    first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return even.select(F.col("key").alias(key), "size", "text_crc32", "shard", (at - first).alias("slot"))
+    placed = rows.join(small_side(moved.select("link", "origin", "label")), ["link", "origin"], "left")
+    placed = placed.select("key", "size", "text_crc32", "link", F.coalesce("label", "origin").alias("label"), F.col("label").isNull().alias("alone"))
+    return even_out(placed, shards).select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
