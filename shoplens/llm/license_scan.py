@@ -35,12 +35,36 @@ TEMPLATES = {
 }
 GNU_HEADER = (" This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} License as published "
               "by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
-#: Standard headers that files have instead of the short notice.
-HEADERS = {"GPL-2.0": GNU_HEADER.format("General Public", 2), "GPL-3.0": GNU_HEADER.format("General Public", 3),
-           "LGPL-3.0": GNU_HEADER.format("Lesser General Public", 3),
-           "CC-BY-4.0": " Creative Commons Attribution 4.0 International Public License"}
+MIT_TEXT = (' Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
+            '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+            'publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, '
+            'subject to the following conditions:')
+BSD_TEXT = (" Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+            "met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+            "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution.")
+BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission.")
+#: Standard headers, titles and texts that files have instead of the short notice.
+HEADERS = {
+    "Apache-2.0": (' Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+                   " Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    "BSD-2-Clause": BSD_TEXT, "BSD-3-Clause": BSD_TEXT + BSD_NAMES, "MIT": MIT_TEXT,
+    "GPL-2.0": GNU_HEADER.format("General Public", 2) + " GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": GNU_HEADER.format("General Public", 3) + " GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-3.0": GNU_HEADER.format("Lesser General Public", 3) + " GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "CC-BY-4.0": " Creative Commons Attribution 4.0 International Public License",
+    "MPL-2.0": " This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. Mozilla Public License Version 2.0"}
+#: Licence texts that don't name themselves: words that they have, and words that only a sibling has.
+WORDINGS = {"MIT": ("permission is hereby granted free of charge to any person", None),
+            "BSD-2-Clause": ("redistribution and use in source and binary forms with or without modification are permitted", "neither the name of"),
+            "BSD-3-Clause": ("neither the name of", None)}
+#: The BSD conditions span paragraphs; with the disclaimer they are about 1,500 characters long.
+CONDITIONS = re.compile(r"(?is)\bredistribution and use in source and binary forms.{0,4000}?\bsuch damage\b\.?")
+PERMISSION = re.compile(r"(?i)permission is hereby granted")
+DENIED = re.compile(r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,2}?(?:licen[sc]ed|released|available|distributed|covered|subject)\b")
 #: Blocks worth compressing: sentences or lines that speak of a licence.
-CUE = re.compile(r"(?i)licen[sc]|spdx|creative commons|\bCC BY")
+CUE = re.compile(r"(?i)licen[sc]|spdx|creative commons|\bCC BY|permission is hereby|redistribution and use")
 WORDS = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 #: Least share of a block's compressed size that the template must save.
 MIN_SAVING = 0.3
@@ -53,7 +77,8 @@ def compressors() -> dict:
     import zstandard as zstd
 
     make = lambda **more: zstd.ZstdCompressor(level=3, write_checksum=False, write_content_size=False, **more)
-    known = {name: make(dict_data=zstd.ZstdCompressionDict((text + HEADERS.get(name, "")).encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
+    spdx = " SPDX-License-Identifier: {} "
+    known = {name: make(dict_data=zstd.ZstdCompressionDict((HEADERS.get(name, "") + spdx.format(name) + text).encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
              for name, (text, _) in TEMPLATES.items()}
     return {None: make(), **known}
 
@@ -63,11 +88,24 @@ def _words(text: str) -> list[str]:
 
 
 def confirmed(name: str, block: str) -> bool:
-    """Whether the block has the licence's name in one piece, and then its version; siblings have other words in the name."""
+    """Whether the wording is this licence's and no sibling's.
+
+    That is its identifier, the text that only it has, or its name in one piece and then its
+    version, as siblings have other words in the name. A notice that denies the licence is none.
+    """
+    if DENIED.search(block):
+        return False
+    if re.search(rf"SPDX-License-Identifier:[^\n]*?(?<![\w.-]){re.escape(name)}(?:-only|-or-later|\+)?(?![\w.+-])", block):
+        return True
+    found = _words(block)
+    if name in WORDINGS:
+        own, other = WORDINGS[name]
+        plain = " ".join(found)
+        if own in plain and not (other and other in plain):
+            return True
     *title, version = TEMPLATES[name][1].split()
     if not title:
         return re.search(r"\bMIT\b|(?i:\bmit licen[sc]e)", block) is not None
-    found = _words(block)
     near = len(found) if title[0] == "gnu" else 4 if title[0] in ("apache", "mozilla") else 1
     return any(found[i:i + len(title)] == title and {version, f"{version}.0"} & set(found[i + len(title):i + len(title) + near])
                for i in range(len(found)))
@@ -79,15 +117,15 @@ def licenses_of(block: str) -> list[tuple[str, float]]:
     body = " ".join(block.split()).encode("utf-8", "surrogatepass")
     size = {name: len(c.compress(body)) for name, c in compressors().items()}
     plain = size.pop(None)
-    if 1 - min(size.values()) / plain < MIN_SAVING:
-        return []
-    return [(name, 1 - size[name] / plain) for name in sorted(size, key=lambda n: (size[n], n)) if confirmed(name, block)]
+    saving = {name: 1 - n / plain for name, n in sorted(size.items(), key=lambda item: (item[1], item[0]))}
+    return [(name, share) for name, share in saving.items() if share >= MIN_SAVING and confirmed(name, block)]
 
 
 def notices(text: str) -> Iterator[tuple[int, str, str, float]]:
     """(start, notice, licence, saving): lines that are a notice, else sentences over several lines.
 
-    A full stop inside a number ends no sentence; an empty line does.
+    A full stop inside a number or after "v" ends no sentence; an empty line does. The BSD
+    conditions, which span paragraphs, are one notice.
     """
     def found(start: int, end: int) -> list[tuple[int, str, str, float]]:
         block = text[start:end]
@@ -96,11 +134,15 @@ def notices(text: str) -> Iterator[tuple[int, str, str, float]]:
 
     if not CUE.search(text):
         return
+    conditions = [m.span() for m in CONDITIONS.finditer(text)]
+    for span in conditions:
+        yield from found(*span)
     start = 0
-    for end in [m.end() for m in re.finditer(r"\n[^\S\n]*(?=\n)|[.!?](?=\s)", text)] + [len(text)]:
-        if CUE.search(text, start, end):
+    for end in [m.end() for m in re.finditer(r"\n[^\S\n]*(?=\n)|(?<!\bv)[.!?](?=\s)", text)] + [len(text)]:
+        if CUE.search(text, start, end) and not any(a < end and start < b for a, b in conditions):
             lines = [start, *(m.end() for m in re.compile(r"\n").finditer(text, start, end)), end]
-            yield from [hit for a, b in zip(lines, lines[1:]) for hit in found(a, b)] or found(start, end)
+            whole = found(start, end) if PERMISSION.search(text, start, end) else []
+            yield from whole or [hit for a, b in zip(lines, lines[1:]) for hit in found(a, b)] or found(start, end)
         start = end
 
 
