@@ -8,7 +8,7 @@ ascending mean monetary value so that their ids are stable across runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,17 @@ def starting_centres(sample: np.ndarray, k: int, seed: int) -> Centres:
     return in_order(tuple(map(float, c)) for c in chosen)
 
 
+def settle(sample: np.ndarray, centres: Centres) -> Centres:
+    """Move centres to the means of their nearest points in the sample until they stay."""
+    seen = set()
+    while centres not in seen:
+        seen.add(centres)
+        nearest = np.argmin([((sample - c) ** 2).sum(axis=1) for c in np.array(centres)], axis=0)
+        groups = [sample[nearest == i] for i in range(len(centres))]
+        centres = in_order(tuple(map(float, g.mean(axis=0))) if len(g) else c for g, c in zip(groups, centres))
+    return centres
+
+
 def in_order(centres: Iterable[tuple[float, ...]]) -> Centres:
     """Centres by ascending monetary value, which numbers the clusters."""
     return tuple(sorted(centres, key=lambda c: c[::-1]))
@@ -61,52 +72,50 @@ def _nearest(centres: Column, k: int) -> Column:
     return F.least(*found) if k > 1 else found[0]
 
 
-def _move(points: DataFrame, starts: Mapping[int, Centres], k: int) -> dict[int, tuple[float, Centres]]:
-    """Cost of every start's centres, and the means of the points nearest to each: one pass for all starts.
+def _move(points: DataFrame, tried: Sequence[Centres]) -> list[tuple[float, Centres]]:
+    """Cost of each of the centres ``tried``, and the means of the points nearest to them: one pass for all.
 
-    At most k rows a start reach Spark's driver. Sums are exact decimals, so the means don't
+    At most a row per centre reaches Spark's driver. Sums are exact decimals, so the means don't
     depend on how the points are partitioned. A centre without points moves to the point that
     is farthest from its own.
     """
-    tried = F.array(*[F.struct(F.lit(i).alias("start"), F.lit([list(c) for c in centres]).alias("centres"))
-                      for i, centres in starts.items()])
-    near = (points.select(*Z, F.explode(tried).alias("_try"))
+    k = len(tried[0])
+    starts = F.array(*[F.struct(F.lit(i).alias("start"), F.lit([list(c) for c in centres]).alias("centres"))
+                       for i, centres in enumerate(tried)])
+    near = (points.select(*Z, F.explode(starts).alias("_try"))
             .select(*Z, F.col("_try.start").alias("start"), _nearest(F.col("_try.centres"), k).alias("_near")))
     sums = near.groupBy("start", F.col("_near.cluster").alias("cluster")).agg(
         F.count("*").alias("n"), F.sum(F.col("_near.away").cast(EXACT)).alias("cost"),
         *[F.sum(F.col(z).cast(EXACT)).alias(z) for z in Z],
         F.max(F.struct(F.col("_near.away").alias("away"), *Z)).alias("farthest")).collect()
-    moved = {}
-    for start in starts:
+    moved = []
+    for start in range(len(tried)):
         found = [r for r in sums if r["start"] == start]
         means = [tuple(float(r[z] / r["n"]) for z in Z) for r in found]
         spare = sorted((r["farthest"] for r in found), reverse=True)[:k - len(found)]
-        moved[start] = (sum(r["cost"] for r in found), in_order(means + [tuple(r[z] for z in Z) for r in spare]))
+        moved.append((sum(r["cost"] for r in found), in_order(means + [tuple(r[z] for z in Z) for r in spare])))
     return moved
 
 
 def best_centres(points: DataFrame, k: int, starts: int, seed: int) -> Centres:
     """Centres with the least cost of several seeded starts, each refined until no point changes its cluster.
 
-    Starts are drawn from at most ``START_SAMPLE`` different points, chosen by hash; refining reads all points.
+    Starts are drawn from at most ``START_SAMPLE`` different points, chosen by hash, and settle there
+    first; refining reads all points. Starts that meet go on as one.
     """
     different = points.select(*Z).distinct().orderBy(F.xxhash64(*Z, F.lit(seed)), *Z).limit(START_SAMPLE)
     sample = np.array([tuple(r) for r in different.collect()])
     k = min(k, len(sample))
     if k == 0:
         return ()
-    open_starts = {i: starting_centres(sample, k, seed + i) for i in range(starts)}
-    seen = set(open_starts.items())
-    settled = []
-    while open_starts:
-        for start, (cost, centres) in _move(points, open_starts, k).items():
-            # Centres seen before are those just tried, or differ from them by points equally near to two.
-            if (start, centres) in seen:
-                settled.append((cost, centres))
-                del open_starts[start]
-            else:
-                seen.add((start, centres))
-                open_starts[start] = centres
+    tried = sorted({settle(sample, starting_centres(sample, k, seed + i)) for i in range(starts)})
+    seen, settled = set(tried), []
+    while tried:
+        moved = _move(points, tried)
+        # Centres seen before have settled, or follow another start, which ends at a lower cost.
+        settled += [found for found in moved if found[1] in seen]
+        tried = sorted({centres for _, centres in moved} - seen)
+        seen.update(tried)
     return min(settled)[1]
 
 
