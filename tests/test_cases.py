@@ -165,3 +165,14 @@ def test_order_status_normalised(spark, status):
     got = cleaning.clean_orders(raw(spark, "shop_orders", rows), customers).table.first()
     assert got.order_status == {None: "Unknown", "  delivered": "Delivered", "SHIPPED ": "Shipped"}[status]
     assert got.delivery_date is None
+
+
+def test_orders_are_cleaned_in_many_tasks_without_broadcasting_customers(spark, capsys):
+    rows = [(1, 5, "2024-01-02", "Delivered", None, None, 9, 1, None), (1, 6, "2024-01-03", "Delivered", None, None, 9, 2, None),
+            (2, 6, "2024-01-04", "Delivered", None, None, 8, 3, None), (2, 5, "2024-01-05", "Delivered", None, None, 8, 4, None)]
+    customers = spark.createDataFrame([(5,), (5,)], "customer_id long")
+    table = cleaning.clean_orders(raw(spark, "shop_orders", rows), customers).table
+    assert [(r.order_id, r.customer_id) for r in table.collect()] == [(1, 5)]  # the first row of order 2 has no customer
+    assert table.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table.explain()
+    assert "Broadcast" not in capsys.readouterr().out
